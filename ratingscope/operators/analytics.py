@@ -30,15 +30,20 @@ def _zero(c: str) -> Column:
 
 
 def flat_business_features(business: DataFrame, review: DataFrame, tip: DataFrame,
-                           checkin: DataFrame) -> DataFrame:
-    """business_features for every non-NULL business_id, computed from the flat feeds."""
+                           checkin: DataFrame, include_null_key: bool = False) -> DataFrame:
+    """business_features computed from the flat feeds, one row per non-NULL business_id.
+
+    With `include_null_key` the NULL business_id also gets its row (counts 0),
+    exactly as in the nested dataset's features.
+    """
     reviews = (review.where(F.col("business_id").isNotNull()).groupBy("business_id")
                .agg(F.count(F.lit(1)).alias("num_reviews"),
                     F.count(F.when(is_good("stars"), 1)).alias("good_review_count")))
     tips = tip.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("num_tips"))
     checks = first_checkin(checkin).select("business_id", checkin_count("date").alias("num_checkins"))
-    prof = business_profile(business)
+    prof = first_records(business, "business_id", BUSINESS_ORDER, drop_null_key=not include_null_key).select(
+        "business_id", F.col("name").alias("business_name"), "state", "city", "categories")
     out = (prof.join(checks, "business_id", "left").join(tips, "business_id", "left")
            .join(reviews, "business_id", "left"))
     return out.select("business_id", _zero("num_checkins"), _zero("num_tips"), _zero("num_reviews"),

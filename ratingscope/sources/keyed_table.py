@@ -1,0 +1,75 @@
+"""A Parquet table kept current by key, rewriting only the hash buckets a change touches.
+
+Rows are spread over a fixed number of hash buckets of the key and stored
+partitioned by bucket. An upsert reads only the touched buckets (partition
+pruning), replaces the rows of the changed keys, and overwrites just those
+bucket partitions (dynamic partition overwrite). Upserts carry absolute values
+per key, so replaying one after a failure gives the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ratingscope.session import cut_lineage
+from ratingscope.sources.storage import exists
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def create(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> str:
+    """Write the initial table; fails if `path` exists."""
+    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+    return path
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows, without the bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def current_rows(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str],
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Stored rows whose keys appear in `keys_df`, reading only their buckets."""
+    touched = [r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    return _matching(current, keys_df.select(*keys), keys, "left_semi").drop(BUCKET)
+
+
+def _matching(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on keys with NULL equal to NULL, keeping only the left columns."""
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how)
+
+
+def upsert(updates: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> int:
+    """Replace all stored rows of the keys in `updates` by the update rows; returns touched buckets.
+
+    `updates` holds the complete new rows of each key it names (NULL keys
+    included, matched NULL-safely). The list of touched buckets is at most
+    `buckets` long.
+    """
+    spark = updates.sparkSession
+    staged = cut_lineage(updates.withColumn(BUCKET, bucket_of(keys, buckets)))
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return 0
+    if exists(spark, path):
+        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        kept = _matching(current, staged.select(*keys), keys, "left_anti")
+        merged = cut_lineage(kept.unionByName(staged.select(*current.columns)))
+    else:
+        merged = staged
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+    return len(touched)

@@ -65,16 +65,18 @@ def review_documents(business: DataFrame, review: DataFrame) -> DataFrame:
 
 
 def postings(docs: DataFrame, id_col: str = "id", text_col: str = "review_text") -> DataFrame:
-    """(term, id, tf, dl) for every term occurring in a document.
+    """(term, id, tf, dl) for every term occurring in a document, clustered and sorted by (term, id).
 
-    All tokens of a document sit in one partition, so the map-side partial
-    aggregation already produces final (term, id) counts and only distinct
-    pairs are shuffled.
+    Tokens are shuffled once, hash-partitioned on (term, id): a term found in a
+    third of all documents is still spread over every task, and counting per
+    (term, id) needs no second exchange. Sorting by term inside each partition
+    lets a stored copy skip Parquet row groups for a term lookup.
     """
     toks = docs.select(F.col(id_col).alias("id"), tokens(text_col).alias("_t"))
     toks = toks.where(F.array_size("_t") > 0).select("id", F.array_size("_t").cast("long").alias("dl"),
                                                      F.explode("_t").alias("term"))
-    return toks.groupBy("term", "id", "dl").agg(F.count(F.lit(1)).alias("tf")).select("term", "id", "tf", "dl")
+    counted = toks.repartition("term", "id").groupBy("term", "id", "dl").agg(F.count(F.lit(1)).alias("tf"))
+    return counted.select("term", "id", "tf", "dl").sortWithinPartitions("term", "id")
 
 
 def lengths(docs: DataFrame, id_col: str = "id", text_col: str = "review_text") -> DataFrame:
@@ -147,7 +149,9 @@ def scored_hits(exp: DataFrame, post: DataFrame, n_docs: int, avgdl: float) -> D
 
 
 def rank_hits(hits: DataFrame, k_by_request: DataFrame, max_k: int) -> DataFrame:
-    """Top hits per request by score then id, cut to each request's own k (at most `max_k`)."""
+    """Top hits per request by score then id, cut to each request's own k (at most `max_k`).
+
+    `k_by_request` is (request_id, k), already marked for broadcast when small.
+    """
     ranked = top_n_per_group(hits, ["request_id"], [F.col("score").desc(), F.col("id").asc()], max_k)
-    return (ranked.join(broadcast_if_small(k_by_request), "request_id").where(F.col("rank") <= F.col("k"))
-            .drop("k"))
+    return ranked.join(k_by_request, "request_id").where(F.col("rank") <= F.col("k")).drop("k")

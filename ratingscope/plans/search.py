@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ratingscope.functions.text import distinct_tokens
 from ratingscope.functions.timeparse import parse_time
 from ratingscope.operators import search as S
-from ratingscope.session import new_run_dir
-from ratingscope.sources.tables import read_table
+from ratingscope.session import checkpoint_root, new_run_dir
+from ratingscope.sources.storage import exists, fingerprint, publish_or_reuse
+from ratingscope.sources.tables import read_table, table_path
 from ratingscope.sources.text_index import TextIndex, append_to_index, build_index, open_index
 
 DEFAULT_QUERY = "green curry"
@@ -36,6 +37,40 @@ def build_review_index(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return docs_path, index_path
 
 
+def _published_index(spark: SparkSession, data_dir: str) -> str:
+    key = fingerprint(spark, [table_path(data_dir, "business"), table_path(data_dir, "review")])
+    return f"{checkpoint_root(spark)}/ratingscope/review_search-{key}"
+
+
+def publish_review_index(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Build the documents and index of `data_dir` afresh and publish them for later searches.
+
+    Returns the fresh build's (documents, index) paths. The build is published
+    under a fingerprint of the business and review files unless an identical
+    build is already published there.
+    """
+    staging = new_run_dir(spark, "review_search_build")
+    docs_path = store_review_documents(spark, data_dir, f"{staging}/documents")
+    build_index(spark.read.parquet(docs_path), f"{staging}/index")
+    target = _published_index(spark, data_dir)
+    if not exists(spark, target):
+        publish_or_reuse(spark, staging, target)
+        staging = target
+    return f"{staging}/documents", f"{staging}/index"
+
+
+def review_index(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The published documents and index of the reviews in `data_dir`, built first if there is none.
+
+    Searches over unchanged feeds share one build; a changed feed has another
+    fingerprint and gets its own.
+    """
+    target = _published_index(spark, data_dir)
+    if not exists(spark, f"{target}/index/stats"):
+        return publish_review_index(spark, data_dir)
+    return f"{target}/documents", f"{target}/index"
+
+
 def search_requests(index: TextIndex, docs: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, rank, id, business_id, score) for a table of (request_id, query_text, fuzziness, top_k).
 
@@ -43,13 +78,13 @@ def search_requests(index: TextIndex, docs: DataFrame, requests: DataFrame) -> D
     """
     exp = _expansions(index, requests)
     hits = S.scored_hits(exp, index.postings, index.n_docs, index.avgdl)
-    k_by = requests.select("request_id", F.coalesce("top_k", F.lit(S.DEFAULT_K)).alias("k"))
-    max_k = k_by.agg(F.max("k")).first()[0] or 0
-    ranked = S.materialise(S.rank_hits(hits, k_by, int(max_k)))
-    named = ranked.join(S.broadcast_if_small(ranked.select("id").distinct()), "id", "left_semi")
-    biz = docs.select("id", "business_id").join(S.broadcast_if_small(ranked.select("id").distinct()), "id")
-    return (named.join(biz, "id")
-            .select("request_id", F.col("rank").cast("int"), "id", "business_id", "score"))
+    k_by = S.materialise(requests.select("request_id", F.coalesce("top_k", F.lit(S.DEFAULT_K)).alias("k")))
+    sizes = k_by.agg(F.max("k").alias("max_k"), F.count(F.lit(1)).alias("n")).first()
+    k_side = F.broadcast(k_by) if sizes["n"] <= S.BROADCAST_ROWS else k_by
+    ranked = S.materialise(S.rank_hits(hits, k_side, int(sizes["max_k"] or 0)))
+    ids = ranked.select("id").distinct()
+    biz = docs.select("id", "business_id").join(S.broadcast_if_small(ids), "id")
+    return ranked.join(biz, "id").select("request_id", F.col("rank").cast("int"), "id", "business_id", "score")
 
 
 def _expansions(index: TextIndex, requests: DataFrame) -> DataFrame:
@@ -70,7 +105,7 @@ def hit_counts(index: TextIndex, requests: DataFrame) -> DataFrame:
 
 
 def _single(spark: SparkSession, data_dir: str, query: str, fuzziness: int, k: int) -> DataFrame:
-    docs_path, index_path = build_review_index(spark, data_dir)
+    docs_path, index_path = review_index(spark, data_dir)
     req = S.query_frame(spark, query, fuzziness, k)
     res = search_requests(open_index(spark, index_path), spark.read.parquet(docs_path), req)
     return res.select("rank", "id", "business_id", "score")
@@ -82,14 +117,14 @@ def run_review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_review_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings (term, id, tf) of the stored review index."""
-    _, index_path = build_review_index(spark, data_dir)
+    """Postings (term, id, tf) of a freshly built review index, which is also published for searches."""
+    _, index_path = publish_review_index(spark, data_dir)
     return open_index(spark, index_path).postings.select("term", "id", "tf")
 
 
 def run_index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indexed term with its document frequency."""
-    _, index_path = build_review_index(spark, data_dir)
+    _, index_path = review_index(spark, data_dir)
     return open_index(spark, index_path).vocabulary.select("term", "df")
 
 
@@ -106,14 +141,14 @@ def run_fuzzy_search(spark: SparkSession, data_dir: str, query: str = DEFAULT_QU
 
 def run_batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked hits of every stored search request."""
-    docs_path, index_path = build_review_index(spark, data_dir)
+    docs_path, index_path = review_index(spark, data_dir)
     return search_requests(open_index(spark, index_path), spark.read.parquet(docs_path),
                            read_table(spark, data_dir, "search_request"))
 
 
 def run_search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching documents per stored search request, before any top-k cut."""
-    _, index_path = build_review_index(spark, data_dir)
+    _, index_path = review_index(spark, data_dir)
     return hit_counts(open_index(spark, index_path), read_table(spark, data_dir, "search_request"))
 
 

@@ -2,7 +2,7 @@
 
 Layout under the index folder:
 
-    postings/segment=<s>/     (term, id, tf, dl), range-partitioned and sorted by term
+    postings/segment=<s>/     (term, id, tf, dl), each file sorted by term
     lengths/segment=<s>/      (id, dl)
     vocabulary/version=<v>/   (term, df) over all segments up to <v>
     stats/version=<v>/        one row (N, avgdl, segments)
@@ -11,8 +11,8 @@ A build writes segment 0 and version 0. An append writes the postings and
 lengths of documents not yet indexed as the next segment, merges their
 document frequencies into a new vocabulary version, and writes the new stats
 row last: readers take the highest version in `stats`, so a half-written
-append is invisible and can simply be rerun. Postings sorted by term let a
-term filter skip Parquet row groups.
+append is invisible and can simply be rerun. Postings files sorted by term
+let a term filter skip Parquet row groups.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.operators import search as S
+from ratingscope.sources.storage import exists
 
 
 @dataclass
@@ -38,10 +39,7 @@ class TextIndex:
 
 
 def _write_segment(post: DataFrame, lens: DataFrame, path: str, segment: int) -> None:
-    spark = post.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (post.repartitionByRange(n, "term").sortWithinPartitions("term", "id")
-     .write.mode("overwrite").parquet(f"{path}/postings/segment={segment}"))
+    post.write.mode("overwrite").parquet(f"{path}/postings/segment={segment}")
     lens.write.mode("overwrite").parquet(f"{path}/lengths/segment={segment}")
 
 
@@ -53,7 +51,7 @@ def _write_version(vocab: DataFrame, stats: DataFrame, path: str, version: int)
 def build_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str = "review_text") -> str:
     """Index `docs` from scratch into a new folder; returns the folder."""
     spark = docs.sparkSession
-    if _exists(spark, path):
+    if exists(spark, path):
         raise FileExistsError(f"index folder {path} already exists")
     post = S.postings(docs, id_col, text_col)
     lens = S.lengths(docs, id_col, text_col)
@@ -65,12 +63,6 @@ def build_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str =
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def open_index(spark: SparkSession, path: str) -> TextIndex:
     """The latest committed snapshot of the index at `path`."""
     stats_all = spark.read.parquet(f"{path}/stats")

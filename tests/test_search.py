@@ -58,3 +58,21 @@ def test_token_rules(spark):
     df = spark.createDataFrame([(text,)], "t string")
     toks = df.select(S.tokens("t").alias("t")).first().t
     assert toks == ["caf\u00e9", "au", "lait", "42x", "e", "te", "\u00e9t\u00e9", "\u62c9\u9762"]
+
+
+def test_published_index_follows_its_inputs(spark, data_root, tmp_path):
+    import shutil
+    from ratingscope.sources.storage import fingerprint
+    src = f"{data_root}/sf0.001"
+    copy = tmp_path / "feeds"
+    copy.mkdir()
+    for t in ["business", "review"]:
+        shutil.copy(f"{src}/{t}.parquet", copy / f"{t}.parquet")
+    first = search.review_index(spark, str(copy))
+    assert search.review_index(spark, str(copy)) == first
+    before = fingerprint(spark, [str(copy / "review.parquet")])
+    spark.read.parquet(str(copy / "review.parquet")).limit(10).toPandas().to_parquet(copy / "review.parquet")
+    assert fingerprint(spark, [str(copy / "review.parquet")]) != before
+    second = search.review_index(spark, str(copy))
+    assert second != first
+    assert spark.read.parquet(second[0]).count() <= 10

@@ -69,3 +69,15 @@ def trending_businesses(business: DataFrame, review: DataFrame, tip: DataFrame,
     ranked = rank_by_score(year_scores(business, review, tip, checkin, year), [by], n)
     return ranked.select(by, "business_id", "business_name",
                          F.col("score").alias(f"good_experience_count_{year}"))
+
+
+def good_experience_count(business: DataFrame, review: DataFrame, tip: DataFrame, checkin: DataFrame,
+                          year: int = 2017) -> DataFrame:
+    """Every known business with its good reviews, check-ins and tips in `year`, and their total (0 when idle)."""
+    parts = (experience_events(review, tip, checkin, year).groupBy("business_id")
+             .agg(F.sum("r").alias("good_reviews"), F.sum("c").alias("checkins"), F.sum("t").alias("tips")))
+    out = business_profile(business).join(parts, "business_id", "left")
+    zero = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["good_reviews", "checkins", "tips"]]
+    total = sum((F.coalesce(c, F.lit(0)) for c in ["good_reviews", "checkins", "tips"]), F.lit(0)).cast("long")
+    return out.select("business_id", "state", "business_name", F.lit(year).cast("int").alias("year"), *zero,
+                      total.alias("total"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingscope.operators.experience import trending_businesses
+from ratingscope.operators.experience import good_experience_count, trending_businesses
 from ratingscope.session import new_run_dir
 from ratingscope.sources.tables import read_feeds
 
@@ -17,3 +17,9 @@ def run_trending_businesses(spark: SparkSession, data_dir: str, year: int = 2017
     path = out_dir or new_run_dir(spark, f"trending_{year}")
     result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_good_experience_count(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """Every business's good-experience score for `year` with its three parts."""
+    f = read_feeds(spark, data_dir, "business", "review", "tip", "checkin")
+    return good_experience_count(f["business"], f["review"], f["tip"], f["checkin"], year)

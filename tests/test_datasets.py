@@ -14,7 +14,51 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
     ("business_features", datasets.run_business_features),
     ("user_features", datasets.run_user_features),
     ("trending_businesses", trending.run_trending_businesses),
+    ("good_experience_count", trending.run_good_experience_count),
+    ("business_client_view", datasets.run_business_client_view),
+    ("user_client_view", datasets.run_user_client_view),
 ])
 def test_job_matches_statement(spark, data_root, scale, name, job):
     data_dir = f"{data_root}/{scale}"
     assert_same_rows(job(spark, data_dir), duck_rows(data_dir, statement(name)))
+
+
+def test_strict_client_view_rejects_missing_columns(spark, data_root, tmp_path):
+    from ratingscope.sources.column_groups import SchemaMismatch
+    data_dir = f"{data_root}/sf0.001"
+    ds = datasets.build_business_dataset(spark, data_dir)
+    feats_path = str(tmp_path / "feats")
+    spark.read.parquet(datasets.build_business_features(spark, ds)).drop("is_rfn").write.parquet(feats_path)
+    loose = datasets.business_client(spark, ds, feats_path).collect()
+    assert loose and all(r.is_rfn is None for r in loose)
+    with pytest.raises(SchemaMismatch):
+        datasets.business_client(spark, ds, feats_path, strict=True)
+
+
+def test_schema_check_report(spark, data_root):
+    from ratingscope.plans import io
+    rows = io.run_column_group_schema_check(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == 5 + 9 and all(r.ok for r in rows)
+
+
+def test_features_need_business_column(spark, data_root):
+    from ratingscope.operators.features import business_features
+    ds = spark.read.parquet(datasets.build_business_dataset(spark, f"{data_root}/sf0.001")).drop("BUSINESS")
+    with pytest.raises(ValueError):
+        business_features(ds)
+
+
+def test_dataset_from_some_feeds_counts_zero(spark, data_root):
+    from ratingscope.operators.features import business_features
+    path = datasets.build_business_dataset(spark, f"{data_root}/sf0.001", feeds=("review",))
+    ds = spark.read.parquet(path)
+    assert ds.where("TIP IS NOT NULL OR CHECKIN IS NOT NULL").count() == 0
+    feats = business_features(ds).collect()
+    assert all(r.num_tips == 0 and r.num_checkins == 0 for r in feats)
+    assert sum(r.num_reviews for r in feats) > 0
+
+
+def test_dataset_refuses_existing_path(spark, data_root):
+    path = datasets.build_business_dataset(spark, f"{data_root}/sf0.001")
+    with pytest.raises(Exception):
+        datasets.build_business_dataset(spark, f"{data_root}/sf0.001", out_dir=path)

@@ -32,6 +32,15 @@ def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return published.where(F.col("batch") == top).drop("batch")
 
 
+def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows of the newest batch folder under `path` older than `batch_id`, or None."""
+    if not exists(spark, path):
+        return None
+    stored = spark.read.parquet(path).where(F.col("batch") < batch_id)
+    top = stored.agg(F.max("batch")).first()[0]
+    return None if top is None else stored.where(F.col("batch") == top).drop("batch")
+
+
 def review_counts(spark: SparkSession, folder: str, work: str, pattern: str | None = None,
                   max_files: int | None = None) -> None:
     """Running review and good-review counts per business, upserted after every batch."""
@@ -58,7 +67,13 @@ def review_counts_result(spark: SparkSession, work: str, business: DataFrame) ->
 def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, checkin: DataFrame,
              year: int = 2017, n: int = 2, pattern: dict[str, str] | None = None,
              max_files: int | None = None) -> None:
-    """Yearly good-experience scores from review and tip streams; the top n per state is published per batch."""
+    """Yearly good-experience scores from review and tip streams; the top n per state is published per batch.
+
+    Scores only grow as rows arrive, so a business outside the published top n
+    can only enter it when its own score changes. After the first batch the new
+    top list is ranked from the previous list plus the businesses the batch
+    touched, which is exact and costs work in proportion to the batch.
+    """
     pattern = pattern or {}
     score_col = f"good_experience_count_{year}"
     static = cut_lineage(
@@ -73,14 +88,25 @@ def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, c
     scores = (reviews.unionByName(tips).where(F.col("business_id").isNotNull())
               .groupBy("business_id").agg(F.count(F.lit(1)).alias("events")))
 
+    def rank(candidates: DataFrame) -> DataFrame:
+        return rank_by_score(candidates, ["state"], n).select("state", "business_id", "business_name", "score")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         K.upsert(batch, f"{work}/scores", ["business_id"])
-        stored = K.read(spark, f"{work}/scores")
-        scored = (static.join(stored, "business_id", "left")
-                  .withColumn("score", (F.col("checkins") + F.coalesce("events", F.lit(0))).cast("long")))
-        top = rank_by_score(scored, ["state"], n).select("state", "business_id", "business_name",
-                                                         F.col("score").alias(score_col))
-        top.write.mode("overwrite").parquet(f"{work}/published/batch={batch_id}")
+        last = _latest_before(spark, f"{work}/top", batch_id)
+        if last is None:
+            cands = static.join(K.read(spark, f"{work}/scores"), "business_id", "left")
+        else:
+            touched = static.join(batch.select("business_id", "events"), "business_id")
+            kept = (last.join(batch.select("business_id"), "business_id", "left_anti")
+                    .select("business_id", "business_name", "state", F.col("score").alias("checkins"),
+                            F.lit(0).cast("long").alias("events")))
+            cands = kept.unionByName(touched)
+        scored = cands.withColumn("score", (F.col("checkins") + F.coalesce("events", F.lit(0))).cast("long"))
+        top = cut_lineage(rank(scored))
+        top.write.mode("overwrite").parquet(f"{work}/top/batch={batch_id}")
+        (top.select("state", "business_id", "business_name", F.col("score").alias(score_col))
+         .write.mode("overwrite").parquet(f"{work}/published/batch={batch_id}"))
 
     run_until_caught_up(scores, sink, f"{work}/checkpoint")
 

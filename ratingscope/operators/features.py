@@ -30,6 +30,27 @@ def _good_or_zero(df: DataFrame) -> Column:
     return good_count(F.col("REVIEW.star_rating")) if "REVIEW" in df.columns else F.lit(0).cast("long")
 
 
+def business_attributes(dataset: DataFrame) -> list[Column]:
+    """business_name, state and city of the first BUSINESS entry, unchanged."""
+    return [_first("BUSINESS", "name").alias("business_name"), _first("BUSINESS", "state").alias("state"),
+            _first("BUSINESS", "city").alias("city")]
+
+
+def category_flag(dataset: DataFrame) -> Column:
+    """is_rfn of the first BUSINESS entry's categories."""
+    return is_rfn(_first("BUSINESS", "categories")).alias("is_rfn")
+
+
+def activity_counts(dataset: DataFrame) -> list[Column]:
+    """num_checkins, num_tips, num_reviews and good_review_count; a missing activity column counts 0."""
+    checkins = (checkin_count(_first("CHECKIN", "timestamps")) if "CHECKIN" in dataset.columns
+                else F.lit(0).cast("long"))
+    return [checkins.alias("num_checkins"),
+            _count_or_zero(dataset, "TIP", "timestamp").alias("num_tips"),
+            _count_or_zero(dataset, "REVIEW", "star_rating").alias("num_reviews"),
+            _good_or_zero(dataset).alias("good_review_count")]
+
+
 def business_features(dataset: DataFrame) -> DataFrame:
     """Counts, name, place and the restaurant-food-nightlife flag per business.
 
@@ -38,18 +59,7 @@ def business_features(dataset: DataFrame) -> DataFrame:
     """
     if "BUSINESS" not in dataset.columns:
         raise ValueError("business dataset has no BUSINESS column; cannot derive name, place or categories")
-    checkins = (checkin_count(_first("CHECKIN", "timestamps")) if "CHECKIN" in dataset.columns
-                else F.lit(0).cast("long"))
-    features = [
-        checkins.alias("num_checkins"),
-        _count_or_zero(dataset, "TIP", "timestamp").alias("num_tips"),
-        _count_or_zero(dataset, "REVIEW", "star_rating").alias("num_reviews"),
-        _good_or_zero(dataset).alias("good_review_count"),
-        _first("BUSINESS", "name").alias("business_name"),
-        _first("BUSINESS", "state").alias("state"),
-        _first("BUSINESS", "city").alias("city"),
-        is_rfn(_first("BUSINESS", "categories")).alias("is_rfn"),
-    ]
+    features = [*activity_counts(dataset), *business_attributes(dataset), category_flag(dataset)]
     rest = [c for c in dataset.columns if c not in NESTED_BUSINESS_COLUMNS and c != "business_id"]
     return dataset.select("business_id", *features, *rest)
 

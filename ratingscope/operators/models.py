@@ -60,7 +60,7 @@ def rfn_classifier(business: DataFrame, review: DataFrame, reg: float = 0.01) ->
             .join(prof, "business_id")
             .select("business_id", "words", "is_rfn", F.col("is_rfn").cast("double").alias("label"),
                     held_out("business_id").alias("in_test")))
-    model = _text_pipeline(LogisticRegression(maxIter=50, regParam=reg, elasticNetParam=0.0)).fit(
+    model = _text_pipeline(LogisticRegression(maxIter=20, regParam=reg, elasticNetParam=0.0)).fit(
         docs.where(~F.col("in_test")))
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
     per_doc = model.transform(docs).select("business_id", "in_test", "is_rfn", F.log(p / (1 - p)).alias("logit"))
@@ -78,7 +78,7 @@ def star_predictor(review: DataFrame, reg: float = 0.3) -> Fitted:
             .select("review_id", "stars", tokens("text").alias("words"), held_out("review_id").alias("in_test"))
             .where(F.array_size("words") > 0))
     train = rows.where(~F.col("in_test")).withColumn("label", F.col("stars"))
-    model = _text_pipeline(LinearRegression(maxIter=50, regParam=reg, elasticNetParam=0.0)).fit(train)
+    model = _text_pipeline(LinearRegression(maxIter=20, regParam=reg, elasticNetParam=0.0)).fit(train)
     scored = model.transform(rows).select("review_id", "in_test", "stars",
                                           F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0)).alias("predicted"))
     mean = train.agg(F.avg("stars")).first()[0]

@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution re-plans joins and
 # partition counts from real shuffle sizes, and splits skewed join partitions.
+# Shuffles start from `spark.sql.shuffle.partitions` (set it high on a cluster,
+# e.g. a few thousand) and adaptive execution merges them toward the advisory
+# size; scans split files into pieces of at most `maxPartitionBytes`. Both sizes
+# keep a task's input well inside executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

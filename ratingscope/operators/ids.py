@@ -23,7 +23,11 @@ def assign_dense_ids(df: DataFrame, order: list[Column], id_col: str = "id",
     """`df` with `id_col` numbering its rows 0..n-1 in `order` (rows equal in `order` in any order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # A random last key splits a large group of rows equal in `order` over several
+    # range partitions; such rows are interchangeable, so any order among them is right.
+    salted = [*order, F.col("_salt")]
+    laid_out = cut_lineage(df.withColumn("_salt", F.rand(17)).repartitionByRange(n, *salted)
+                           .sortWithinPartitions(*salted).drop("_salt"))
     positioned = laid_out.select("*", F.spark_partition_id().alias("_pid"),
                                  F.monotonically_increasing_id().alias("_mid"))
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -76,3 +76,17 @@ def test_published_index_follows_its_inputs(spark, data_root, tmp_path):
     second = search.review_index(spark, str(copy))
     assert second != first
     assert spark.read.parquet(second[0]).count() <= 10
+
+
+def test_dense_ids_split_equal_rows_and_stay_gap_free(spark):
+    from ratingscope.operators.ids import assign_dense_ids
+    from pyspark.sql import functions as F
+    # Invented rows: a third of them are identical copies.
+    rows = [("k", 1)] * 300 + [(f"a{i:03d}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "key string, v int")
+    out = assign_dense_ids(df, [F.col("key"), F.col("v")], partitions=6)
+    got = sorted((r.id, r.key, r.v) for r in out.collect())
+    assert [g[0] for g in got] == list(range(900))
+    assert [(k, v) for _, k, v in got] == sorted(rows)
+    per_part = out.where("key = 'k'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_part) > 1

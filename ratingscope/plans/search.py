@@ -30,13 +30,6 @@ def store_review_documents(spark: SparkSession, data_dir: str, out_dir: str | No
     return path
 
 
-def build_review_index(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Store the documents and build their index; returns (documents path, index path)."""
-    docs_path = store_review_documents(spark, data_dir)
-    index_path = build_index(spark.read.parquet(docs_path), new_run_dir(spark, "review_index"))
-    return docs_path, index_path
-
-
 def _published_index(spark: SparkSession, data_dir: str) -> str:
     key = fingerprint(spark, [table_path(data_dir, "business"), table_path(data_dir, "review")])
     return f"{checkpoint_root(spark)}/ratingscope/review_search-{key}"

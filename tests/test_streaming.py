@@ -1,11 +1,10 @@
 import os
 import random
-import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
-from ratingscope.plans import incremental, streams
+from ratingscope.plans import incremental
 from ratingscope.plans.statements import statement
 from ratingscope.sources.tables import read_table
 from ratingscope.streaming import jobs as J

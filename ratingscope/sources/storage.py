@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def publish(spark: SparkSession, staging: str, target: str) -> str:
     """Move a fully written staging folder to `target`, which must not exist yet."""
     fs, src = _fs_path(spark, staging)

@@ -15,15 +15,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.schemas import TABLE_SCHEMAS
+from ratingscope.sources.storage import is_directory
+from ratingscope.sources.tables import table_path
 
 
 def read_feed_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
                      max_files: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the files of one feed in `folder`."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    """A streaming DataFrame over the files of one feed.
+
+    By default the feed is the table `<folder>/<table>.parquet`: a folder of
+    part files is streamed as it is, new files included; a single file is
+    picked out of `folder` by name. With `pattern`, the files of `folder`
+    whose names match it are streamed instead.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    path = table_path(folder, table)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def run_until_caught_up(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,

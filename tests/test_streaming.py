@@ -4,7 +4,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from ratingscope.plans import incremental
+from ratingscope.plans import incremental, streams
 from ratingscope.plans.statements import statement
 from ratingscope.sources.tables import read_table
 from ratingscope.streaming import jobs as J
@@ -147,3 +147,12 @@ def test_merge_twice_changes_nothing(spark, data_root, tmp_path):
     incremental.merge_slice(path, new, f["tip"], "s2")
     twice = sorted(map(tuple, incremental.read_features(spark, path).collect()), key=str)
     assert once == twice
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.01"
+    folder = str(tmp_path / "tables")
+    for t in ["business", "review"]:
+        spark.read.parquet(f"{data_dir}/{t}.parquet").repartition(3).write.parquet(f"{folder}/{t}.parquet")
+    got = streams.run_stream_review_counts(spark, folder)
+    assert_same_rows(got, duck_rows(data_dir, statement("stream_review_counts")))

@@ -67,15 +67,16 @@ def review_documents(business: DataFrame, review: DataFrame) -> DataFrame:
 def postings(docs: DataFrame, id_col: str = "id", text_col: str = "review_text") -> DataFrame:
     """(term, id, tf, dl) for every term occurring in a document, clustered and sorted by (term, id).
 
-    Tokens are shuffled once, hash-partitioned on (term, id): a term found in a
-    third of all documents is still spread over every task, and counting per
-    (term, id) needs no second exchange. Sorting by term inside each partition
-    lets a stored copy skip Parquet row groups for a term lookup.
+    All tokens of a document sit in one task, so the map-side partial
+    aggregation already yields final (term, id) counts and only distinct pairs
+    are shuffled, hash-partitioned on the grouping keys: a term found in a third
+    of all documents is still spread over every task. Sorting by term inside
+    each partition lets a stored copy skip Parquet row groups for a term lookup.
     """
     toks = docs.select(F.col(id_col).alias("id"), tokens(text_col).alias("_t"))
     toks = toks.where(F.array_size("_t") > 0).select("id", F.array_size("_t").cast("long").alias("dl"),
                                                      F.explode("_t").alias("term"))
-    counted = toks.repartition("term", "id").groupBy("term", "id", "dl").agg(F.count(F.lit(1)).alias("tf"))
+    counted = toks.groupBy("term", "id", "dl").agg(F.count(F.lit(1)).alias("tf"))
     return counted.select("term", "id", "tf", "dl").sortWithinPartitions("term", "id")
 
 

@@ -30,9 +30,13 @@ def store_review_documents(spark: SparkSession, data_dir: str, out_dir: str | No
     return path
 
 
+# Version of the stored document and index layout; part of the published location.
+INDEX_LAYOUT = 2
+
+
 def _published_index(spark: SparkSession, data_dir: str) -> str:
     key = fingerprint(spark, [table_path(data_dir, "business"), table_path(data_dir, "review")])
-    return f"{checkpoint_root(spark)}/ratingscope/review_search-{key}"
+    return f"{checkpoint_root(spark)}/ratingscope/review_search-v{INDEX_LAYOUT}-{key}"
 
 
 def publish_review_index(spark: SparkSession, data_dir: str) -> tuple[str, str]:

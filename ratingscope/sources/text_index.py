@@ -1,22 +1,24 @@
-"""Stored word index: append-only segments plus versioned vocabulary and statistics.
-
-Layout under the index folder:
-
-    postings/segment=<s>/     (term, id, tf, dl), each file sorted by term
-    lengths/segment=<s>/      (id, dl)
-    vocabulary/version=<v>/   (term, df) over all segments up to <v>
-    stats/version=<v>/        one row (N, avgdl, segments)
-
-A build writes segment 0 and version 0. An append writes the postings and
-lengths of documents not yet indexed as the next segment, merges their
-document frequencies into a new vocabulary version, and writes the new stats
-row last: readers take the highest version in `stats`, so a half-written
-append is invisible and can simply be rerun. Postings files sorted by term
-let a term filter skip Parquet row groups.
+"""Stored word index: append-only segments plus a committed snapshot of vocabulary and statistics.
+
+Layout under the index folder, one folder per build or append run (`seg`):
+
+    postings/seg=<run>/     (term, id, tf, dl), each file sorted by term
+    lengths/seg=<run>/      (id, dl)
+    vocabulary/seg=<run>/   (term, df) over all committed segments, as of that run
+    stats/seg=<run>/        one row (N, avgdl, version, segments): the commit record
+
+A build writes the first segment; an append writes the postings and lengths of
+documents not yet indexed as a new segment, merges their document frequencies
+into a new vocabulary snapshot, and writes its stats row last. Readers take the
+stats row of the highest version and read only the segments it lists, so a
+half-written append is invisible and can simply be rerun. Nothing is ever
+rewritten or removed. Postings files sorted by term let a term filter skip
+Parquet row groups. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +40,15 @@ class TextIndex:
     version: int
 
 
-def _write_segment(post: DataFrame, lens: DataFrame, path: str, segment: int) -> None:
-    post.write.mode("overwrite").parquet(f"{path}/postings/segment={segment}")
-    lens.write.mode("overwrite").parquet(f"{path}/lengths/segment={segment}")
+def _run() -> str:
+    return "r" + uuid.uuid4().hex[:16]
 
 
-def _write_version(vocab: DataFrame, stats: DataFrame, path: str, version: int) -> None:
-    vocab.write.mode("overwrite").parquet(f"{path}/vocabulary/version={version}")
-    stats.write.mode("overwrite").parquet(f"{path}/stats/version={version}")
+def _commit(spark: SparkSession, path: str, run: str, n_docs: int, avgdl: float | None, version: int,
+            segments: list[str]) -> None:
+    stats = spark.createDataFrame([(n_docs, avgdl, version, segments)],
+                                  "N long, avgdl double, version int, segments array<string>")
+    stats.coalesce(1).write.mode("errorifexists").parquet(f"{path}/stats/seg={run}")
 
 
 def build_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str = "review_text") -> str:
@@ -53,26 +56,30 @@ def build_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str =
     spark = docs.sparkSession
     if exists(spark, path):
         raise FileExistsError(f"index folder {path} already exists")
-    post = S.postings(docs, id_col, text_col)
-    lens = S.lengths(docs, id_col, text_col)
-    _write_segment(post, lens, path, 0)
-    seg_post = spark.read.parquet(f"{path}/postings/segment=0")
-    seg_lens = spark.read.parquet(f"{path}/lengths/segment=0")
-    stats = S.corpus_stats(seg_lens).withColumn("segments", F.lit(1))
-    _write_version(S.vocabulary(seg_post), stats, path, 0)
+    run = _run()
+    S.postings(docs, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/postings/seg={run}")
+    S.lengths(docs, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/lengths/seg={run}")
+    seg_post = spark.read.parquet(f"{path}/postings/seg={run}")
+    S.vocabulary(seg_post).write.mode("errorifexists").parquet(f"{path}/vocabulary/seg={run}")
+    st = S.corpus_stats(spark.read.parquet(f"{path}/lengths/seg={run}")).first()
+    _commit(spark, path, run, int(st["N"]), st["avgdl"], 0, [run])
     return path
 
 
+def _latest(spark: SparkSession, path: str):
+    stats = spark.read.parquet(f"{path}/stats")
+    return stats.orderBy(F.col("version").desc(), F.col("seg")).limit(1).first()
+
+
 def open_index(spark: SparkSession, path: str) -> TextIndex:
     """The latest committed snapshot of the index at `path`."""
-    stats_all = spark.read.parquet(f"{path}/stats")
-    top = stats_all.orderBy(F.col("version").desc()).limit(1).first()
-    version, segments = int(top["version"]), int(top["segments"])
-    post = spark.read.parquet(f"{path}/postings").where(F.col("segment") < segments).drop("segment")
-    lens = spark.read.parquet(f"{path}/lengths").where(F.col("segment") < segments).drop("segment")
-    vocab = spark.read.parquet(f"{path}/vocabulary").where(F.col("version") == version).drop("version")
+    top = _latest(spark, path)
+    segments = list(top["segments"])
+    post = spark.read.parquet(f"{path}/postings").where(F.col("seg").isin(segments)).drop("seg")
+    lens = spark.read.parquet(f"{path}/lengths").where(F.col("seg").isin(segments)).drop("seg")
+    vocab = spark.read.parquet(f"{path}/vocabulary").where(F.col("seg") == top["seg"]).drop("seg")
     avgdl = float(top["avgdl"]) if top["avgdl"] is not None else 0.0
-    return TextIndex(post, lens, vocab, int(top["N"]), avgdl, version)
+    return TextIndex(post, lens, vocab, int(top["N"]), avgdl, int(top["version"]))
 
 
 def append_to_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str = "review_text") -> int:
@@ -81,24 +88,23 @@ def append_to_index(docs: DataFrame, path: str, id_col: str = "id", text_col: st
     Rerunning with the same documents adds nothing.
     """
     spark = docs.sparkSession
+    top = _latest(spark, path)
     current = open_index(spark, path)
     fresh = docs.join(current.lengths.select(F.col("id").alias(id_col)), id_col, "left_anti")
-    lens = S.lengths(fresh, id_col, text_col)
-    segment = current.version + 1
-    post = S.postings(fresh, id_col, text_col)
-    _write_segment(post, lens, path, segment)
-    seg_lens = spark.read.parquet(f"{path}/lengths/segment={segment}")
-    seg_post = spark.read.parquet(f"{path}/postings/segment={segment}")
-    added = seg_lens.count()
+    run = _run()
+    S.lengths(fresh, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/lengths/seg={run}")
+    seg_lens = spark.read.parquet(f"{path}/lengths/seg={run}")
+    seg_stats = seg_lens.agg(F.count(F.lit(1)).alias("n"), F.sum("dl").alias("total")).first()
+    added = int(seg_stats["n"])
     if added == 0:
         return 0
-    delta = S.vocabulary(seg_post)
+    S.postings(fresh, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/postings/seg={run}")
+    delta = S.vocabulary(spark.read.parquet(f"{path}/postings/seg={run}"))
     merged = (current.vocabulary.withColumnRenamed("df", "_old")
               .join(delta.withColumnRenamed("df", "_new"), "term", "full")
               .select("term", (F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("df")))
-    seg_stats = seg_lens.agg(F.count(F.lit(1)).alias("n"), F.sum("dl").alias("total")).first()
-    n_all = current.n_docs + int(seg_stats["n"])
+    merged.write.mode("errorifexists").parquet(f"{path}/vocabulary/seg={run}")
+    n_all = current.n_docs + added
     total = current.avgdl * current.n_docs + float(seg_stats["total"])
-    stats = spark.createDataFrame([(n_all, total / n_all, segment + 1)], "N long, avgdl double, segments int")
-    _write_version(merged, stats, path, segment)
+    _commit(spark, path, run, n_all, total / n_all, current.version + 1, list(top["segments"]) + [run])
     return added

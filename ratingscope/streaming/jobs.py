@@ -23,22 +23,7 @@ from ratingscope.session import cut_lineage
 from ratingscope.sources import keyed_table as K
 from ratingscope.sources import landing as L
 from ratingscope.sources.storage import exists
-from ratingscope.streaming.common import read_feed_stream, run_until_caught_up
-
-
-def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    published = spark.read.parquet(path)
-    top = published.agg(F.max("batch")).first()[0]
-    return published.where(F.col("batch") == top).drop("batch")
-
-
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The rows of the newest batch folder under `path` older than `batch_id`, or None."""
-    if not exists(spark, path):
-        return None
-    stored = spark.read.parquet(path).where(F.col("batch") < batch_id)
-    top = stored.agg(F.max("batch")).first()[0]
-    return None if top is None else stored.where(F.col("batch") == top).drop("batch")
+from ratingscope.streaming.common import append_until_caught_up, read_feed_stream, run_until_caught_up
 
 
 def review_counts(spark: SparkSession, folder: str, work: str, pattern: str | None = None,
@@ -75,7 +60,6 @@ def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, c
     touched, which is exact and costs work in proportion to the batch.
     """
     pattern = pattern or {}
-    score_col = f"good_experience_count_{year}"
     static = cut_lineage(
         business_profile(business).join(
             checkin_times(checkin).where(F.year("checkin_time") == year).groupBy("business_id")
@@ -91,9 +75,9 @@ def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, c
     def rank(candidates: DataFrame) -> DataFrame:
         return rank_by_score(candidates, ["state"], n).select("state", "business_id", "business_name", "score")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, _: int) -> None:
         K.upsert(batch, f"{work}/scores", ["business_id"])
-        last = _latest_before(spark, f"{work}/top", batch_id)
+        last = K.read(spark, f"{work}/top") if exists(spark, f"{work}/top") else None
         if last is None:
             cands = static.join(K.read(spark, f"{work}/scores"), "business_id", "left")
         else:
@@ -103,17 +87,15 @@ def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, c
                             F.lit(0).cast("long").alias("events")))
             cands = kept.unionByName(touched)
         scored = cands.withColumn("score", (F.col("checkins") + F.coalesce("events", F.lit(0))).cast("long"))
-        top = cut_lineage(rank(scored))
-        top.write.mode("overwrite").parquet(f"{work}/top/batch={batch_id}")
-        (top.select("state", "business_id", "business_name", F.col("score").alias(score_col))
-         .write.mode("overwrite").parquet(f"{work}/published/batch={batch_id}"))
+        K.upsert(rank(scored), f"{work}/top", ["state"])
 
     run_until_caught_up(scores, sink, f"{work}/checkpoint")
 
 
-def trending_result(spark: SparkSession, work: str) -> DataFrame:
-    """The most recently published top list."""
-    return _latest_batch(spark, f"{work}/published")
+def trending_result(spark: SparkSession, work: str, year: int = 2017) -> DataFrame:
+    """The current top list, with the score column named for its year."""
+    top = K.read(spark, f"{work}/top")
+    return top.select("state", "business_id", "business_name", F.col("score").alias(f"good_experience_count_{year}"))
 
 
 def business_dataset_upsert(spark: SparkSession, folder: str, work: str, business: DataFrame, checkin: DataFrame,
@@ -175,27 +157,30 @@ def user_sessions(spark: SparkSession, folder: str, work: str, gap_minutes: int
                   pattern: dict[str, str] | None = None, max_files: int | None = None) -> None:
     """Activity sessions per user from review and tip streams.
 
-    Each batch's events are appended to an event log (one folder per batch id,
-    bucketed by user); the sessions of the users it touched are then recomputed
-    from their whole log, so late events join or merge sessions exactly.
+    Events first go to an append-only event log (Spark's exactly-once file
+    sink). A second stream over that log recomputes, per batch, the sessions of
+    the users it touched from their whole logged history and upserts them, so
+    late events join or merge sessions exactly.
     """
     pattern = pattern or {}
     events = (read_feed_stream(spark, folder, "review", pattern.get("review"), max_files).select("user_id", "date")
               .unionByName(read_feed_stream(spark, folder, "tip", pattern.get("tip"), max_files)
                            .select("user_id", "date"))
               .select("user_id", parse_time("date").alias("ts"))
-              .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
+              .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+              .withColumn(K.BUCKET, K.bucket_of(["user_id"], K.DEFAULT_BUCKETS)))
+    log = f"{work}/events"
+    append_until_caught_up(events, log, f"{work}/checkpoints/events")
+    logged = spark.readStream.schema(spark.read.parquet(log).schema).parquet(log)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(K.BUCKET, K.bucket_of(["user_id"], K.DEFAULT_BUCKETS))
-         .write.mode("overwrite").partitionBy(K.BUCKET).parquet(f"{work}/events/batch={batch_id}"))
+    def sink(batch: DataFrame, _: int) -> None:
         users = cut_lineage(batch.select("user_id").distinct())
         touched = [r[0] for r in users.select(K.bucket_of(["user_id"], K.DEFAULT_BUCKETS)).distinct().collect()]
-        log = (spark.read.parquet(f"{work}/events").where(F.col(K.BUCKET).isin(touched))
-               .join(users, "user_id", "left_semi").select("user_id", "ts"))
-        K.upsert(sessionize(log, gap_minutes), f"{work}/sessions", ["user_id"])
+        history = (spark.read.parquet(log).where(F.col(K.BUCKET).isin(touched))
+                   .join(users, "user_id", "left_semi").select("user_id", "ts"))
+        K.upsert(sessionize(history, gap_minutes), f"{work}/sessions", ["user_id"])
 
-    run_until_caught_up(events, sink, f"{work}/checkpoint", output_mode="append")
+    run_until_caught_up(logged, sink, f"{work}/checkpoints/sessions", output_mode="append")
 
 
 def user_sessions_result(spark: SparkSession, work: str) -> DataFrame:
@@ -204,18 +189,27 @@ def user_sessions_result(spark: SparkSession, work: str) -> DataFrame:
 
 def landing_ingest(spark: SparkSession, folder: str, work: str, pattern: str | None = None,
                    max_files: int | None = None) -> None:
-    """Parse landing lines as they arrive; valid records, quarantined lines and unrouted files per batch."""
-    lines = read_feed_stream(spark, folder, "feed_line", pattern, max_files)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = cut_lineage(L.parse_lines(batch))
-        (L.key_fields(parsed).where("is_valid").drop("is_valid")
-         .write.mode("overwrite").parquet(f"{work}/valid/batch={batch_id}"))
-        L.quarantine(parsed).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
-        (L.route_feed_files(batch).where(F.col("feed_kind").isNull())
-         .write.mode("overwrite").parquet(f"{work}/unrouted/batch={batch_id}"))
-
-    run_until_caught_up(lines, sink, f"{work}/checkpoint", output_mode="append")
+    """Parse landing lines as they arrive into valid records, quarantined lines and unrouted lines.
+
+    Three append-only streams over the same source, each through Spark's
+    exactly-once file sink with its own checkpoint.
+    """
+    def lines() -> DataFrame:
+        return read_feed_stream(spark, folder, "feed_line", pattern, max_files)
+
+    parsed = L.parse_lines(lines())
+    append_until_caught_up(L.key_fields(parsed).where("is_valid").drop("is_valid"), f"{work}/valid",
+                           f"{work}/checkpoints/valid")
+    append_until_caught_up(L.quarantine(L.parse_lines(lines())), f"{work}/quarantine",
+                           f"{work}/checkpoints/quarantine")
+    unrouted = (lines().where(L.route_column("file_path").isNull())
+                .select("line_id", "file_path", "line_no"))
+    append_until_caught_up(unrouted, f"{work}/unrouted", f"{work}/checkpoints/unrouted")
+
+
+def unrouted_files(spark: SparkSession, work: str) -> DataFrame:
+    """Landing files that no feed kind fits, with their line counts so far."""
+    return spark.read.parquet(f"{work}/unrouted").groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def landing_ingest_result(spark: SparkSession, work: str) -> DataFrame:

@@ -1,14 +1,25 @@
 """A Parquet table kept current by key, rewriting only the hash buckets a change touches.
 
-Rows are spread over a fixed number of hash buckets of the key and stored
-partitioned by bucket. An upsert reads only the touched buckets (partition
-pruning), replaces the rows of the changed keys, and overwrites just those
-bucket partitions (dynamic partition overwrite). Upserts carry absolute values
-per key, so replaying one after a failure gives the same table.
+Rows are spread over a fixed number of hash buckets of the key. Layout:
+
+    data/v=<version>/_bucket=<b>/   the rows of bucket b as written by one version
+    manifest/seq=<n>/               (bucket, version) for every bucket: the commit record
+
+An upsert reads only the touched buckets of the current version (partition
+pruning), replaces the rows of the changed keys, writes those buckets as a new
+version, and then commits a new manifest. Readers use the newest manifest, so
+they always see a complete, consistent table, also while an upsert runs, and a
+failed upsert leaves nothing visible. Nothing is rewritten or removed; old
+versions stay until a maintenance job compacts them. Upserts carry absolute
+values per key, so replaying one gives the same table. One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,22 +34,63 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _version() -> str:
+    return "v" + uuid.uuid4().hex[:16]
+
+
+def _manifest(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """The newest commit: its sequence number and the version of each bucket."""
+    stored = spark.read.parquet(f"{path}/manifest")
+    seq = stored.agg(F.max("seq")).first()[0]
+    rows = stored.where(F.col("seq") == seq).collect()
+    return int(seq), {int(r["bucket"]): r["version"] for r in rows}
+
+
+def _commit(spark: SparkSession, path: str, seq: int, versions: dict[int, str]) -> None:
+    rows = sorted(versions.items())
+    (spark.createDataFrame(rows, "bucket int, version string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{path}/manifest/seq={seq}"))
+
+
+def _rows_of(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame:
+    """The stored rows of the given (bucket, version) pairs, read by partition pruning."""
+    data = spark.read.parquet(f"{path}/data")
+    if not versions:
+        return data.limit(0).drop("v")
+    wanted = reduce(lambda a, b: a | b, [(F.col(BUCKET) == b) & (F.col("v") == v) for b, v in versions.items()])
+    return data.where(wanted).drop("v")
+
+
+def _write_buckets(df: DataFrame, path: str, version: str) -> None:
+    """Write rows (with their bucket column) as one new version."""
+    df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path}/data/v={version}")
+
+
 def create(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> str:
     """Write the initial table; fails if `path` exists."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+    spark = df.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(f"table folder {path} already exists")
+    version = _version()
+    staged = cut_lineage(df.withColumn(BUCKET, bucket_of(keys, buckets)))
+    _write_buckets(staged, path, version)
+    written = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    _commit(spark, path, 0, {b: version for b in written})
     return path
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The current rows, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    _, versions = _manifest(spark, path)
+    return _rows_of(spark, path, versions).drop(BUCKET)
 
 
 def current_rows(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str],
                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Stored rows whose keys appear in `keys_df`, reading only their buckets."""
-    touched = [r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    touched = {r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()}
+    _, versions = _manifest(spark, path)
+    current = _rows_of(spark, path, {b: v for b, v in versions.items() if b in touched})
     return _matching(current, keys_df.select(*keys), keys, "left_semi").drop(BUCKET)
 
 
@@ -57,19 +109,23 @@ def upsert(updates: DataFrame, path: str, keys: list[str], buckets: int = DEFAUL
 
     `updates` holds the complete new rows of each key it names (NULL keys
     included, matched NULL-safely). The list of touched buckets is at most
-    `buckets` long.
+    `buckets` long. A table that does not exist yet is created.
     """
     spark = updates.sparkSession
     staged = cut_lineage(updates.withColumn(BUCKET, bucket_of(keys, buckets)))
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
     if not touched:
         return 0
-    if exists(spark, path):
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        kept = _matching(current, staged.select(*keys), keys, "left_anti")
-        merged = cut_lineage(kept.unionByName(staged.select(*current.columns)))
-    else:
-        merged = staged
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    if not exists(spark, f"{path}/manifest"):
+        version = _version()
+        _write_buckets(staged, path, version)
+        _commit(spark, path, 0, {b: version for b in touched})
+        return len(touched)
+    seq, versions = _manifest(spark, path)
+    current = _rows_of(spark, path, {b: v for b, v in versions.items() if b in touched})
+    kept = _matching(current, staged.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(staged.select(*current.columns))
+    version = _version()
+    _write_buckets(merged, path, version)
+    _commit(spark, path, seq + 1, {**versions, **{b: version for b in touched}})
     return len(touched)

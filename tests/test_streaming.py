@@ -156,3 +156,15 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
         spark.read.parquet(f"{data_dir}/{t}.parquet").repartition(3).write.parquet(f"{folder}/{t}.parquet")
     got = streams.run_stream_review_counts(spark, folder)
     assert_same_rows(got, duck_rows(data_dir, statement("stream_review_counts")))
+
+
+def test_keyed_table_versions_are_consistent(spark, tmp_path):
+    from ratingscope.sources import keyed_table as K
+    path = str(tmp_path / "t")
+    # Invented rows; NULL keys are matched NULL-safely.
+    K.create(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int"), path, ["k"], buckets=4)
+    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"], buckets=4)
+    first = sorted(map(tuple, K.read(spark, path).collect()), key=str)
+    assert first == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=str)
+    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"], buckets=4)
+    assert sorted(map(tuple, K.read(spark, path).collect()), key=str) == first

@@ -189,32 +189,32 @@ def user_sessions_result(spark: SparkSession, work: str) -> DataFrame:
 
 def landing_ingest(spark: SparkSession, folder: str, work: str, pattern: str | None = None,
                    max_files: int | None = None) -> None:
-    """Parse landing lines as they arrive into valid records, quarantined lines and unrouted lines.
+    """Classify landing lines as they arrive: valid records, quarantined lines, blank and unrouted lines.
 
-    Three append-only streams over the same source, each through Spark's
-    exactly-once file sink with its own checkpoint.
+    One append-only stream through Spark's exactly-once file sink; every line is
+    kept once with its status, so valid records, the quarantine and the files
+    no kind fits are all read from the same output.
     """
-    def lines() -> DataFrame:
-        return read_feed_stream(spark, folder, "feed_line", pattern, max_files)
+    lines = read_feed_stream(spark, folder, "feed_line", pattern, max_files)
+    append_until_caught_up(L.classify_lines(lines), f"{work}/lines", f"{work}/checkpoint")
 
-    parsed = L.parse_lines(lines())
-    append_until_caught_up(L.key_fields(parsed).where("is_valid").drop("is_valid"), f"{work}/valid",
-                           f"{work}/checkpoints/valid")
-    append_until_caught_up(L.quarantine(L.parse_lines(lines())), f"{work}/quarantine",
-                           f"{work}/checkpoints/quarantine")
-    unrouted = (lines().where(L.route_column("file_path").isNull())
-                .select("line_id", "file_path", "line_no"))
-    append_until_caught_up(unrouted, f"{work}/unrouted", f"{work}/checkpoints/unrouted")
 
+def landing_ingest_result(spark: SparkSession, work: str) -> DataFrame:
+    """Valid records: line_id, feed_kind and key fields."""
+    return (spark.read.parquet(f"{work}/lines").where(F.col("status") == "valid")
+            .select("line_id", "feed_kind", "business_id", "user_id", "review_id", "stars", "date"))
 
-def unrouted_files(spark: SparkSession, work: str) -> DataFrame:
-    """Landing files that no feed kind fits, with their line counts so far."""
-    return spark.read.parquet(f"{work}/unrouted").groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
 
+def landing_quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """Invalid lines with their file, line number and raw text."""
+    return (spark.read.parquet(f"{work}/lines").where(F.col("status") == "invalid")
+            .select("line_id", "file_path", "line_no", "feed_kind", "line"))
 
-def landing_ingest_result(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/valid").select("line_id", "feed_kind", "business_id", "user_id",
-                                                      "review_id", "stars", "date")
+
+def unrouted_files(spark: SparkSession, work: str) -> DataFrame:
+    """Landing files that no feed kind fits, with their line counts so far."""
+    return (spark.read.parquet(f"{work}/lines").where(F.col("status") == "unrouted")
+            .groupBy("file_path").agg(F.count(F.lit(1)).alias("lines")))
 
 
 def review_dedup(spark: SparkSession, folder: str, work: str, pattern: str | None = None,

@@ -168,3 +168,14 @@ def test_keyed_table_versions_are_consistent(spark, tmp_path):
     assert first == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=str)
     K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"], buckets=4)
     assert sorted(map(tuple, K.read(spark, path).collect()), key=str) == first
+
+
+def test_stream_landing_reports_quarantine_and_unrouted(spark, data_root, landing, tmp_path):
+    data_dir = f"{data_root}/sf0.01"
+    work = str(tmp_path / "work")
+    _stage(data_dir, landing, ["feed_line"], 2, 2)
+    J.landing_ingest(spark, landing, work, "feed_line-*.parquet", 1)
+    files = {r.file_path.rsplit("/", 1)[-1] for r in J.unrouted_files(spark, work).collect()}
+    assert files == {"photo.json", "Business_extra.JSON"}
+    bad = J.landing_quarantine(spark, work).collect()
+    assert bad and all(r.line is not None and r.line_no >= 1 for r in bad)

@@ -131,6 +131,23 @@ def expansions(terms: DataFrame, vocab: DataFrame) -> DataFrame:
     return kept.withColumn("df_star", F.max("df").over(Window.partitionBy("request_id", "qterm"))).drop("_r")
 
 
+# Most distinct expansion terms pushed into the postings scan as a literal IN list.
+PUSHDOWN_TERMS = 10_000
+
+
+def postings_for(post: DataFrame, exp: DataFrame) -> DataFrame:
+    """Postings restricted to the expansion terms, with the term list pushed into the Parquet scan.
+
+    Postings files are sorted by term, so the scan skips row groups whose term
+    range holds none of the wanted terms. The list is gathered only when its
+    counted size is within `PUSHDOWN_TERMS`; otherwise the join alone filters.
+    """
+    terms = exp.select("term").distinct()
+    if terms.count() > PUSHDOWN_TERMS:
+        return post
+    return post.where(F.col("term").isin([r[0] for r in terms.collect()]))
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of a small derived table, so counting and joining it read one copy."""
     return cut_lineage(df)
@@ -141,7 +158,8 @@ def scored_hits(exp: DataFrame, post: DataFrame, n_docs: int, avgdl: float) -> D
 
     `exp` should be materialised first (see `materialise`) so its row count and the join read one copy.
     """
-    hits = post.join(broadcast_if_small(exp.select("request_id", "qterm", "term", "d", "df_star")), "term")
+    hits = postings_for(post, exp).join(
+        broadcast_if_small(exp.select("request_id", "qterm", "term", "d", "df_star")), "term")
     w = bm25(F.col("df_star").cast("double"), F.col("tf").cast("double"), F.col("dl").cast("double"),
              F.lit(float(n_docs)), F.lit(float(avgdl))) / (F.lit(1.0) + F.col("d"))
     best = hits.groupBy("request_id", "id", "qterm").agg(F.max(w).alias("_w"))

@@ -93,7 +93,7 @@ def _expansions(index: TextIndex, requests: DataFrame) -> DataFrame:
 def hit_counts(index: TextIndex, requests: DataFrame) -> DataFrame:
     """(request_id, query_terms, hits): matching documents per request before any top-k cut."""
     exp = _expansions(index, requests)
-    matched = (index.postings.join(S.broadcast_if_small(exp.select("request_id", "term")), "term")
+    matched = (S.postings_for(index.postings, exp).join(S.broadcast_if_small(exp.select("request_id", "term")), "term")
                .select("request_id", "id").distinct()
                .groupBy("request_id").agg(F.count(F.lit(1)).alias("hits")))
     base = requests.select("request_id", F.array_size(distinct_tokens("query_text")).cast("int").alias("query_terms"))

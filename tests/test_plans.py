@@ -57,3 +57,14 @@ def test_no_python_evaluation(feeds, build):
 def test_aggregations_are_partial(feeds):
     plan = plan_text(business_dataset(feeds["business"], feeds["review"], feeds["tip"], feeds["checkin"]))
     assert plan.count("partial_collect_list") == 4
+
+
+def test_search_pushes_terms_into_postings_scan(spark, data_root):
+    from ratingscope.operators import search as S
+    from ratingscope.plans import search as P
+    from ratingscope.sources.text_index import open_index
+    _, index_path = P.review_index(spark, f"{data_root}/sf0.001")
+    ix = open_index(spark, index_path)
+    exp = P._expansions(ix, S.query_frame(spark, "green curry", 1, 10))
+    plan = plan_text(S.scored_hits(exp, ix.postings, ix.n_docs, ix.avgdl))
+    assert "PushedFilters: [In(term" in plan or "PushedFilters: [IsNotNull(term), In(term" in plan

@@ -19,11 +19,6 @@ from ratingscope.functions.timeparse import parse_time
 TABLE_KEYS = {"business": "business_id", "reviewer": "user_id", "review": "review_id", "checkin": "business_id"}
 
 
-def _count(df: DataFrame, table: str, rule: str, cond: Column) -> DataFrame:
-    return df.agg(F.count(F.when(cond, 1)).alias("bad_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "bad_rows")
-
-
 def _repeated_key_rows(df: DataFrame, table: str, key: str) -> DataFrame:
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
@@ -47,18 +42,33 @@ def _bad_stars(c: Column) -> Column:
     return c.isNull() | F.isnan(c) | (c < 1) | (c > 5)
 
 
+def _row_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """Counts of several row-level rules of one table in a single aggregation, one output row per rule."""
+    counts = df.agg(*[F.count(F.when(cond, 1)).alias(rule) for rule, cond in rules.items()])
+    pairs = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("bad_rows")) for rule in rules])
+    return counts.select(F.lit(table).alias("table_name"), F.inline(pairs))
+
+
 def feed_validation_report(feeds: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rule, bad_rows) for every rule of every checked table, zeros included."""
+    """(table_name, rule, bad_rows) for every rule of every checked table, zeros included.
+
+    Row-level rules (NULL key, bad date, bad stars) share one pass per table;
+    repeats and unknown references each need their own grouping or anti-join.
+    """
     b, u, r, t, c = (feeds[n] for n in ["business", "reviewer", "review", "tip", "checkin"])
     biz_keys = b.where(F.col("business_id").isNotNull()).select("business_id").distinct()
     user_keys = u.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    parts = []
-    for name, key in TABLE_KEYS.items():
-        df = feeds[name]
-        parts += [_count(df, name, "null_key", F.col(key).isNull()), _repeated_key_rows(df, name, key)]
+    row_rules = {
+        "business": {"null_key": F.col("business_id").isNull(), "bad_stars": _bad_stars(F.col("stars"))},
+        "reviewer": {"null_key": F.col("user_id").isNull()},
+        "review": {"null_key": F.col("review_id").isNull(), "bad_date": parse_time("date").isNull(),
+                   "bad_stars": _bad_stars(F.col("stars"))},
+        "tip": {"bad_date": parse_time("date").isNull()},
+        "checkin": {"null_key": F.col("business_id").isNull()},
+    }
+    parts = [_row_rules(feeds[name], name, rules) for name, rules in row_rules.items()]
+    parts += [_repeated_key_rows(feeds[name], name, key) for name, key in TABLE_KEYS.items()]
     parts += [_exact_repeats(r, "review"), _exact_repeats(t, "tip")]
-    parts += [_count(df, name, "bad_date", parse_time("date").isNull()) for name, df in [("review", r), ("tip", t)]]
-    parts += [_count(df, name, "bad_stars", _bad_stars(F.col("stars"))) for name, df in [("business", b), ("review", r)]]
     parts += [_unknown(df, name, "unknown_business", "business_id", biz_keys)
               for name, df in [("review", r), ("tip", t), ("checkin", c)]]
     parts += [_unknown(df, name, "unknown_user", "user_id", user_keys) for name, df in [("review", r), ("tip", t)]]

@@ -93,3 +93,21 @@ def test_nested_lists_sorted_nulls_first_and_orphans_dropped(spark):
     assert [e.review_id for e in rows["b1"].REVIEW] == ["r3", "r1", "r2"]
     assert rows["b2"].REVIEW is None and rows[None].REVIEW is None and rows["b1"].TIP is None
     assert math.isnan(rows["b1"].REVIEW[0].star_rating)
+
+
+def test_entity_dataset_is_generic(spark):
+    from pyspark.sql import types as T
+    from ratingscope.operators.nesting import Feed, entity_dataset
+    # Invented rows: shops keyed by city, with visits; one visit names an unknown city.
+    shops = spark.createDataFrame([("Reno", "s1"), ("Reno", "s0"), ("Elko", "s2")], "city string, shop string")
+    visits = spark.createDataFrame([("Reno", 3), ("Reno", 1), ("Nowhere", 9)], "city string, n int")
+    entry = T.StructType([T.StructField("city", T.StringType()), T.StructField("n", T.IntegerType())])
+    ds = entity_dataset("city", "SHOP", Feed(shops, lambda d: d.select("city", "shop"), None),
+                        {"VISIT": Feed(visits, lambda d: d.select("city", "n"), entry),
+                         "NONE": Feed(None, lambda d: d, entry)})
+    rows = {r.city: r for r in ds.collect()}
+    assert set(rows) == {"Reno", "Elko"}
+    assert [s.shop for s in rows["Reno"].SHOP] == ["s0", "s1"]
+    assert [v.n for v in rows["Reno"].VISIT] == [1, 3]
+    assert rows["Elko"].VISIT is None and rows["Reno"].NONE is None
+    assert ds.schema["NONE"].dataType == T.ArrayType(entry)

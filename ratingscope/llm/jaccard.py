@@ -29,6 +29,7 @@ WIDTH = 5
 PERCENT = 80
 CELLS = 1 << 20      # size of the frequency table that every task gets, in bytes
 FREQUENT = 8         # shingles of fewer prefixes than this all count as seldom
+WORDS = 1 << 17      # 64-bit words of the table that says which documents take part, 1 MB
 SEEN_SETS = 1 << 20  # digests that a task remembers to pass over repeated sets
 
 
@@ -101,6 +102,29 @@ def frequency_table(shingles: DataFrame) -> np.ndarray:
     return table
 
 
+def presence_table(ids: DataFrame) -> np.ndarray:
+    """One bit for each hash of an id, in a table of fixed size: false for most ids that aren't there."""
+    cell = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS))
+    words = (ids.groupBy(F.floor(cell / 64).cast("int").alias("word"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(xxhash64(id), {64 * WORDS}) % 64 as int)))").alias("bits"))
+             .toArrow())
+    table = np.zeros(WORDS, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
+def maybe_present(table) -> object:
+    """A function that keeps the rows (cell, ...) whose bit is set, without the cell."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = batch.column("cell").to_numpy()
+            set_bits = (table.value[cell >> 6] >> (cell & 63)) & 1
+            yield batch.filter(pa.array(set_bits == 1)).select(["id", "text"])
+
+    return keep
+
+
 def prefix_rows(table) -> object:
     """A function from documents to their prefixes: one row per shingle with the k that its place asks for."""
 
@@ -171,8 +195,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     # Compare with the first document of each shared shingle where enough of them agree.
     firsts = (shared.where("id != first").groupBy(F.col("first").alias("a"), F.col("id").alias("b"))
               .agg(F.count("*").alias("n"), F.first("size").alias("size")).where("20 * n >= size"))
-    involved = shared.select("id").distinct()
-    texts = cut_lineage(named.join(involved, "id", "left_semi"))
+    # Most documents share nothing; a small table spares them the way through the join.
+    involved = spark.sparkContext.broadcast(presence_table(shared.select("id")))
+    cell = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS)).alias("cell")
+    near = named.select(cell, "id", "text").mapInArrow(maybe_present(involved), f"id {id_type}, text string")
+    texts = cut_lineage(near.join(shared.select("id").distinct(), "id", "left_semi"))
     links = cut_lineage(_similar(firsts, texts, id_type).unionByName(copies))
     labels = cut_lineage(connected_components(links))
 

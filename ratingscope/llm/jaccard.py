@@ -162,8 +162,14 @@ def compare_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
-    a, b = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+    """The pairs (a, b) of ids that are similar enough. Only their own texts go through the joins."""
+    pairs = cut_lineage(pairs.select("a", "b"))
+    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+    taking_part = pairs.sparkSession.sparkContext.broadcast(presence_table(ends))
+    cell = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS)).alias("cell")
+    near = texts.select(cell, "id", "text").mapInArrow(maybe_present(taking_part), f"id {id_type}, text string")
+    a, b = (near.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
         compare_pairs, f"a {id_type}, b {id_type}")
 
 
@@ -195,12 +201,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     # Compare with the first document of each shared shingle where enough of them agree.
     firsts = (shared.where("id != first").groupBy(F.col("first").alias("a"), F.col("id").alias("b"))
               .agg(F.count("*").alias("n"), F.first("size").alias("size")).where("20 * n >= size"))
-    # Most documents share nothing; a small table spares them the way through the join.
-    involved = spark.sparkContext.broadcast(presence_table(shared.select("id")))
-    cell = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS)).alias("cell")
-    near = named.select(cell, "id", "text").mapInArrow(maybe_present(involved), f"id {id_type}, text string")
-    texts = cut_lineage(near.join(shared.select("id").distinct(), "id", "left_semi"))
-    links = cut_lineage(_similar(firsts, texts, id_type).unionByName(copies))
+    links = cut_lineage(_similar(firsts, named, id_type).unionByName(copies))
     labels = cut_lineage(connected_components(links))
 
     # Count what documents of different components share, and compare where the similarity is possible.
@@ -220,7 +221,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                   .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
                   .agg(F.count("*").alias("n"), F.first(k).alias("k"), F.first(enough - rest).alias("least"))
                   .where("n >= k and n >= least"))
-    more = cut_lineage(_similar(candidates, texts, id_type))
+    more = cut_lineage(_similar(candidates, named, id_type))
     joined = labels.select("node", "component").unionByName(more.toDF("node", "component"))
     final = connected_components(joined)
     return (digests.join(final.withColumnRenamed("node", "id"), "id", "left")

@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted layout: four-digit year, then one- or two-digit month, day, hour, minute, second.
-TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+# Second 60 is no time here: it would read as the next minute, and at a year's end as the next year.
+TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z"
 
 
 def parse_time(text: Column | str) -> Column:

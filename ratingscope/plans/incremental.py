@@ -3,7 +3,7 @@
 The table is a keyed table (see `sources.keyed_table`) of business_features
 rows plus the list of slices already merged into each row. A merge adds the
 slice's review, good-review and tip counts to the businesses it touches and
-rewrites only their buckets. A row that already lists the slice is left alone,
+writes only their new rows. A row that already lists the slice is left alone,
 so rerunning a merge, or replaying one that failed halfway, changes nothing.
 """
 

@@ -1,131 +1,72 @@
-"""A Parquet table kept current by key, rewriting only the hash buckets a change touches.
-
-Rows are spread over a fixed number of hash buckets of the key. Layout:
-
-    data/v=<version>/_bucket=<b>/   the rows of bucket b as written by one version
-    manifest/seq=<n>/               (bucket, version) for every bucket: the commit record
-
-An upsert reads only the touched buckets of the current version (partition
-pruning), replaces the rows of the changed keys, writes those buckets as a new
-version, and then commits a new manifest. Readers use the newest manifest, so
-they always see a complete, consistent table, also while an upsert runs, and a
-failed upsert leaves nothing visible. Nothing is rewritten or removed; old
-versions stay until a maintenance job compacts them. Upserts carry absolute
-values per key, so replaying one gives the same table. One writer at a time is
-assumed.
+"""A Parquet table kept current by key, to which every change only adds its own rows.
+
+Each write is a folder `changes/<number>-<id>` that holds the complete new rows of the
+keys it names. Spark marks a folder when all of it is written, and readers take
+marked folders only, and of these the newest rows of every key. A write that was
+stopped leaves an unmarked folder that nothing reads, so the next one simply goes on.
+Writes carry whole rows, so repeating one leaves the same table. One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.session import cut_lineage
-from ratingscope.sources.storage import exists
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+from ratingscope.sources.storage import exists, folders
 
+KEY, CHANGE = "_key", "_change"
 
-def _version() -> str:
-    return "v" + uuid.uuid4().hex[:16]
 
+def _changes(spark: SparkSession, path: str) -> list[str]:
+    """The complete changes, oldest first."""
+    return sorted(f for f in folders(spark, f"{path}/changes") if exists(spark, f"{f}/_SUCCESS"))
 
-def _manifest(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
-    """The newest commit: its sequence number and the version of each bucket."""
-    stored = spark.read.parquet(f"{path}/manifest")
-    seq = stored.agg(F.max("seq")).first()[0]
-    rows = stored.where(F.col("seq") == seq).collect()
-    return int(seq), {int(r["bucket"]): r["version"] for r in rows}
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a first write to `path` was completed."""
+    return bool(_changes(spark, path))
 
-def _commit(spark: SparkSession, path: str, seq: int, versions: dict[int, str]) -> None:
-    rows = sorted(versions.items())
-    (spark.createDataFrame(rows, "bucket int, version string").coalesce(1)
-     .write.mode("errorifexists").parquet(f"{path}/manifest/seq={seq}"))
 
+def _write(rows: DataFrame, path: str, keys: list[str], number: int) -> None:
+    (rows.withColumns({KEY: F.struct(*keys), CHANGE: F.lit(number).cast("long")})
+     .write.parquet(f"{path}/changes/{number:010d}-{uuid.uuid4().hex[:16]}"))
 
-def _rows_of(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame:
-    """The stored rows of the given (bucket, version) pairs, read by partition pruning."""
-    data = spark.read.parquet(f"{path}/data")
-    if not versions:
-        return data.limit(0).drop("v")
-    wanted = reduce(lambda a, b: a | b, [(F.col(BUCKET) == b) & (F.col("v") == v) for b, v in versions.items()])
-    return data.where(wanted).drop("v")
 
-
-def _write_buckets(df: DataFrame, path: str, version: str) -> None:
-    """Write rows (with their bucket column) as one new version."""
-    df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path}/data/v={version}")
-
-
-def create(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write the initial table; fails if `path` exists."""
-    spark = df.sparkSession
-    if exists(spark, path):
-        raise FileExistsError(f"table folder {path} already exists")
-    version = _version()
-    staged = cut_lineage(df.withColumn(BUCKET, bucket_of(keys, buckets)))
-    _write_buckets(staged, path, version)
-    written = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    _commit(spark, path, 0, {b: version for b in written})
+def create(df: DataFrame, path: str, keys: list[str]) -> str:
+    """Write the initial table; fails if there is one."""
+    if is_table(df.sparkSession, path):
+        raise FileExistsError(f"{path} already holds a table")
+    _write(df, path, keys, 0)
     return path
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows, without the bucket column."""
-    _, versions = _manifest(spark, path)
-    return _rows_of(spark, path, versions).drop(BUCKET)
-
-
-def current_rows(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str],
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Stored rows whose keys appear in `keys_df`, reading only their buckets."""
-    touched = {r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()}
-    _, versions = _manifest(spark, path)
-    current = _rows_of(spark, path, {b: v for b, v in versions.items() if b in touched})
-    return _matching(current, keys_df.select(*keys), keys, "left_semi").drop(BUCKET)
+    """The current rows."""
+    rows = spark.read.parquet(*_changes(spark, path))
+    newest = F.max(CHANGE).over(Window.partitionBy(KEY))
+    return rows.withColumn("_newest", newest).where(F.col(CHANGE) == F.col("_newest")).drop(KEY, CHANGE, "_newest")
 
 
-def _matching(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on keys with NULL equal to NULL, keeping only the left columns."""
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how)
+def current_rows(spark: SparkSession, path: str, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """The current rows whose keys appear in `keys_df`; NULL keys equal each other."""
+    current = read(spark, path)
+    wanted = keys_df.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    return current.join(wanted, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left_semi")
 
 
-def upsert(updates: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> int:
-    """Replace all stored rows of the keys in `updates` by the update rows; returns touched buckets.
+def upsert(updates: DataFrame, path: str, keys: list[str]) -> int:
+    """Replace all rows of the keys in `updates` by the rows given there; returns how many these are.
 
-    `updates` holds the complete new rows of each key it names (NULL keys
-    included, matched NULL-safely). The list of touched buckets is at most
-    `buckets` long. A table that does not exist yet is created.
+    A table that does not exist yet is created, also from no rows.
     """
     spark = updates.sparkSession
-    staged = cut_lineage(updates.withColumn(BUCKET, bucket_of(keys, buckets)))
-    touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
-    if not touched:
-        return 0
-    if not exists(spark, f"{path}/manifest"):
-        version = _version()
-        _write_buckets(staged, path, version)
-        _commit(spark, path, 0, {b: version for b in touched})
-        return len(touched)
-    seq, versions = _manifest(spark, path)
-    current = _rows_of(spark, path, {b: v for b, v in versions.items() if b in touched})
-    kept = _matching(current, staged.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(staged.select(*current.columns))
-    version = _version()
-    _write_buckets(merged, path, version)
-    _commit(spark, path, seq + 1, {**versions, **{b: version for b in touched}})
-    return len(touched)
+    staged = cut_lineage(updates)  # may read the table itself
+    count, changes = staged.count(), _changes(spark, path)
+    if count or not changes:
+        number = int(changes[-1].rsplit("/", 1)[-1].split("-")[0]) + 1 if changes else 0
+        _write(staged, path, keys, number)
+    return count

@@ -21,6 +21,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in `path`; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def publish(spark: SparkSession, staging: str, target: str) -> str:
     """Move a fully written staging folder to `target`, which must not exist yet."""
     fs, src = _fs_path(spark, staging)

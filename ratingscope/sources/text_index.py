@@ -105,6 +105,7 @@ def append_to_index(docs: DataFrame, path: str, id_col: str = "id", text_col: st
               .select("term", (F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("df")))
     merged.write.mode("errorifexists").parquet(f"{path}/vocabulary/seg={run}")
     n_all = current.n_docs + added
-    total = current.avgdl * current.n_docs + float(seg_stats["total"])
+    held = current.lengths.agg(F.sum("dl")).first()[0] or 0  # whole numbers, so that appends add no rounding
+    total = held + seg_stats["total"]
     _commit(spark, path, run, n_all, total / n_all, current.version + 1, list(top["segments"]) + [run])
     return added

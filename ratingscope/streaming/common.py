@@ -47,12 +47,14 @@ def run_until_caught_up(df: DataFrame, sink: Callable[[DataFrame, int], None], c
     query.awaitTermination()
 
 
-def append_until_caught_up(df: DataFrame, path: str, checkpoint: str) -> None:
+def append_until_caught_up(df: DataFrame, path: str, checkpoint: str, partition_by: str | None = None) -> None:
     """Append a stream's rows to a Parquet folder with Spark's exactly-once file sink, then stop.
 
     The sink's own log lists the committed files, so a replayed batch adds
     nothing and readers of `path` see each row once.
     """
-    query = (df.writeStream.format("parquet").outputMode("append").option("path", path)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -10,7 +10,7 @@ is bounded by keys (businesses, review ids, states times days), not by time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.predicates import is_good
@@ -22,9 +22,10 @@ from ratingscope.operators.sessions import sessionize
 from ratingscope.session import cut_lineage
 from ratingscope.sources import keyed_table as K
 from ratingscope.sources import landing as L
-from ratingscope.sources.storage import exists
 from ratingscope.streaming.common import append_until_caught_up, read_feed_stream, run_until_caught_up
 
+LOG_BUCKETS = 64
+
 
 def review_counts(spark: SparkSession, folder: str, work: str, pattern: str | None = None,
                   max_files: int | None = None) -> None:
@@ -40,7 +41,7 @@ def review_counts(spark: SparkSession, folder: str, work: str, pattern: str | No
 def review_counts_result(spark: SparkSession, work: str, business: DataFrame) -> DataFrame:
     """Current counts for every known business, 0 where no review has arrived."""
     keys = business.where(F.col("business_id").isNotNull()).select("business_id").distinct()
-    if not exists(spark, f"{work}/counts"):
+    if not K.is_table(spark, f"{work}/counts"):
         return keys.select("business_id", F.lit(0).cast("long").alias("num_reviews"),
                            F.lit(0).cast("long").alias("good_review_count"))
     counts = K.read(spark, f"{work}/counts")
@@ -76,8 +77,9 @@ def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, c
         return rank_by_score(candidates, ["state"], n).select("state", "business_id", "business_name", "score")
 
     def sink(batch: DataFrame, _: int) -> None:
+        batch = cut_lineage(batch)
         K.upsert(batch, f"{work}/scores", ["business_id"])
-        last = K.read(spark, f"{work}/top") if exists(spark, f"{work}/top") else None
+        last = K.read(spark, f"{work}/top") if K.is_table(spark, f"{work}/top") else None
         if last is None:
             cands = static.join(K.read(spark, f"{work}/scores"), "business_id", "left")
         else:
@@ -103,12 +105,12 @@ def business_dataset_upsert(spark: SparkSession, folder: str, work: str, busines
     """Keep the stored nested business dataset current as reviews and tips arrive.
 
     The dataset starts from the static business and check-in feeds. Each batch
-    rewrites only the buckets of the businesses it touched, with their full
+    adds only the rows of the businesses it touched, with their full
     sorted REVIEW and TIP lists taken from the streaming aggregation's state.
     """
     pattern = pattern or {}
     path = f"{work}/dataset"
-    if not exists(spark, path):
+    if not K.is_table(spark, path):
         K.create(business_dataset(business, None, None, checkin), path, ["business_id"])
     r = project_review(read_feed_stream(spark, folder, "review", pattern.get("review"), max_files))
     t = project_tip(read_feed_stream(spark, folder, "tip", pattern.get("tip"), max_files))
@@ -153,6 +155,11 @@ def daily_state_reviews_result(spark: SparkSession, work: str) -> DataFrame:
     return K.read(spark, f"{work}/daily").select("state", "day", "reviews", "good_reviews")
 
 
+def _log_bucket() -> Column:
+    """The part of the event log that holds a user, so that a batch reads only its users' parts."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def user_sessions(spark: SparkSession, folder: str, work: str, gap_minutes: int = 60,
                   pattern: dict[str, str] | None = None, max_files: int | None = None) -> None:
     """Activity sessions per user from review and tip streams.
@@ -168,15 +175,15 @@ def user_sessions(spark: SparkSession, folder: str, work: str, gap_minutes: int
                            .select("user_id", "date"))
               .select("user_id", parse_time("date").alias("ts"))
               .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-              .withColumn(K.BUCKET, K.bucket_of(["user_id"], K.DEFAULT_BUCKETS)))
+              .withColumn("bucket", _log_bucket()))
     log = f"{work}/events"
-    append_until_caught_up(events, log, f"{work}/checkpoints/events")
+    append_until_caught_up(events, log, f"{work}/checkpoints/events", partition_by="bucket")
     logged = spark.readStream.schema(spark.read.parquet(log).schema).parquet(log)
 
     def sink(batch: DataFrame, _: int) -> None:
         users = cut_lineage(batch.select("user_id").distinct())
-        touched = [r[0] for r in users.select(K.bucket_of(["user_id"], K.DEFAULT_BUCKETS)).distinct().collect()]
-        history = (spark.read.parquet(log).where(F.col(K.BUCKET).isin(touched))
+        touched = [r[0] for r in users.select(_log_bucket()).distinct().collect()]
+        history = (spark.read.parquet(log).where(F.col("bucket").isin(touched))
                    .join(users, "user_id", "left_semi").select("user_id", "ts"))
         K.upsert(sessionize(history, gap_minutes), f"{work}/sessions", ["user_id"])
 

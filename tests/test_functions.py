@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingscope.functions.predicates import checkin_count, good_count, is_good, is_rfn
-from ratingscope.functions.timeparse import parse_time
+from ratingscope.functions.timeparse import parse_time, year_of
 from ratingscope.operators.nesting import project_business, project_checkin, project_review, project_tip, project_user
 
 
@@ -111,3 +111,9 @@ def test_entity_dataset_is_generic(spark):
     assert [v.n for v in rows["Reno"].VISIT] == [1, 3]
     assert rows["Elko"].VISIT is None and rows["Reno"].NONE is None
     assert ds.schema["NONE"].dataType == T.ArrayType(entry)
+
+
+def test_second_sixty_is_no_time(spark):
+    times = ["2017-12-31 23:59:60", "2017-12-31 23:59:59", "2017-1-2 3:4:5"]
+    found = spark.createDataFrame([(t,) for t in times], "t string").select(year_of("t")).collect()
+    assert [r[0] for r in found] == [None, 2017, 2017]

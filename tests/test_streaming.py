@@ -162,14 +162,38 @@ def test_keyed_table_versions_are_consistent(spark, tmp_path):
     from ratingscope.sources import keyed_table as K
     path = str(tmp_path / "t")
     # Invented rows; NULL keys are matched NULL-safely.
-    K.create(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int"), path, ["k"], buckets=4)
-    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"], buckets=4)
+    K.create(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int"), path, ["k"])
+    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"])
     first = sorted(map(tuple, K.read(spark, path).collect()), key=str)
     assert first == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=str)
-    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"], buckets=4)
+    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"])
     assert sorted(map(tuple, K.read(spark, path).collect()), key=str) == first
 
 
+def test_keyed_table_goes_on_after_a_stopped_write(spark, tmp_path):
+    from ratingscope.sources import keyed_table as K
+    path, rows = str(tmp_path / "t"), spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    rows.write.parquet(f"{path}/changes/0000000000-stopped")  # made to look like a build that was killed
+    (tmp_path / "t/changes/0000000000-stopped/_SUCCESS").unlink()
+    assert not K.is_table(spark, path)
+    K.create(rows, path, ["k"])
+    rows.write.parquet(f"{path}/changes/0000000001-stopped")
+    (tmp_path / "t/changes/0000000001-stopped/_SUCCESS").unlink()
+    assert K.upsert(spark.createDataFrame([("b", 3)], "k string, n int"), path, ["k"]) == 1
+    assert sorted(map(tuple, K.read(spark, path).collect())) == [("a", 1), ("b", 3)]
+    newest = max((tmp_path / "t/changes").glob("0000000001-*[0-9a-f]"), key=lambda f: (f / "_SUCCESS").exists())
+    assert spark.read.parquet(str(newest)).count() == 1  # a small change writes its own rows only
+
+
+def test_trending_stream_starts_with_a_batch_of_other_years(spark, data_root, landing, tmp_path):
+    data_dir, work = f"{data_root}/sf0.001", str(tmp_path / "work")
+    _stage(data_dir, landing, ["review", "tip"], 1, 1)
+    f = {t: spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("business", "checkin")}
+    J.trending(spark, landing, work, f["business"], f["checkin"].limit(0), year=1999,
+               pattern={"review": "review-*.parquet", "tip": "tip-*.parquet"})
+    assert {r.good_experience_count_1999 for r in J.trending_result(spark, work, 1999).collect()} == {0}
+
+
 def test_stream_landing_reports_quarantine_and_unrouted(spark, data_root, landing, tmp_path):
     data_dir = f"{data_root}/sf0.01"
     work = str(tmp_path / "work")

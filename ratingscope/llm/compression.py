@@ -53,18 +53,19 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.offset, -30, 30)))
 
 
-def fit_curve(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
+def fit_curve(margins: np.ndarray, labels: np.ndarray, steps: int = 100) -> tuple[float, float]:
     """Slope and offset of a logistic curve in which both labels weigh the same; flat when one is missing."""
     share = labels.mean() if len(labels) else 0.5
-    if share in (0, 1) or not margins.std():
+    if share in (0, 1) or len(labels) == 0 or not margins.std():
         return 0.0, 0.0
     weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
     x = np.stack([margins / margins.std(), np.ones(len(margins))], axis=1)
-    curve, ridge = np.zeros(2), np.diag([1e-3, 1e-6]) * len(labels)
+    curve, ridge = np.zeros(2), np.eye(2) * 1e-3 * len(labels)
     for _ in range(steps):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         slope = x.T @ (weight * (labels - p)) - ridge @ curve
-        curve = curve + np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge, slope)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge, slope)
+        curve = curve + step / max(1.0, np.abs(step).max())  # short steps, as separable labels make the curve steep
     return float(curve[0] / margins.std()), float(curve[1])
 
 

@@ -209,7 +209,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     placed = shared.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
         "shingle", "id", "size", "k", "place", label.alias("label"))
     mixed = placed.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_rows = cut_lineage(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
+    one_of_each = copies.select(F.col("a").alias("id"), F.col("b").alias("same"))  # equal sets are one candidate
+    open_rows = cut_lineage(placed.join(mixed.select("shingle"), "shingle", "left_semi").join(one_of_each, "id", "left")
+                            .select("shingle", F.coalesce("same", "id").alias("id"), "size", "k", "place", "label").distinct())
     x, y = (open_rows.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "k", "place", "label")])
             for s in "ab")
     k = F.least("k_a", "k_b")

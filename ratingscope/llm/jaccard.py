@@ -10,6 +10,12 @@ all made. First every document is compared with the first document that shares o
 of its prefix shingles, which joins most copies. Then only pairs that share prefix
 shingles and are still in different components are counted, and compared where the
 count allows the similarity.
+
+Many texts made from one pattern can share most shingles and still not be similar
+enough. A shingle in the prefixes of many such documents pairs none of them by itself.
+Each is compared with one leading document, and what it has more or less than that one
+is its difference. Similar documents have differences that are nearly equal, so they
+share one of the seldom shingles that their differences begin with.
 """
 
 from __future__ import annotations
@@ -30,6 +36,7 @@ PERCENT = 80
 CELLS = 1 << 20      # size of the frequency table that every task gets, in bytes
 FREQUENT = 8         # shingles of fewer prefixes than this all count as seldom
 WORDS = 1 << 17      # 64-bit words of the table that says which documents take part, 1 MB
+CROWD = 30           # a shingle with more open documents pairs them by their differences to a leading one
 SEEN_SETS = 1 << 20  # digests that a task remembers to pass over repeated sets
 
 
@@ -78,6 +85,11 @@ def first_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(prefixes).view(np.int64))], ["shingle"])
 
 
+def all_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, sets in _new_sets(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
+
+
 def frequency_table(shingles: DataFrame) -> np.ndarray:
     """How frequent shingles are, as one byte (the logarithm of their count) in a table of fixed size.
 
@@ -161,16 +173,86 @@ def compare_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield part.select(["a", "b"]).filter(pa.array((100 * shared >= PERCENT * union) & (shared > 0)))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
-    """The pairs (a, b) of ids that are similar enough. Only their own texts go through the joins."""
-    pairs = cut_lineage(pairs.select("a", "b"))
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    taking_part = pairs.sparkSession.sparkContext.broadcast(presence_table(ends))
+def difference_rows(table) -> object:
+    """A function from (a, b, label, text_a, text_b) to the beginnings of b's difference to its leading document a.
+
+    Sets of sizes x and y that are similar enough differ in at most
+    (x + y) * (100 - PERCENT) / (100 + PERCENT) shingles, which is at most
+    x * (100 - PERCENT) / PERCENT. So no more of a difference's shingles are
+    needed than one above that. A row with place 0 says that a and b are similar.
+    """
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels_of = table.value
+        for part in chunks(batches, "text_b"):
+            leading, sets = (shingle_sets(find_words(text_column(part, c)), WIDTH) for c in ("text_a", "text_b"))
+            out, sizes, gaps, places = [], [], [], []
+            for first, own in zip(leading, sets):
+                gap = np.setxor1d(first, own, assume_unique=True)
+                shared = (len(first) + len(own) - len(gap)) // 2
+                similar = 100 * shared >= PERCENT * (shared + len(gap))
+                level = levels_of[(gap & np.uint64(CELLS - 1)).astype(np.int64)]
+                begins = gap[np.argsort(level, kind="stable")][:len(own) * (100 - PERCENT) // PERCENT + 1]
+                out.append(np.concatenate([np.zeros(int(similar), np.uint64), begins]))
+                places.append(np.arange(1 - int(similar), len(begins) + 1))
+                sizes.append(len(own))
+                gaps.append(len(gap))
+            counts = [len(x) for x in out]
+            owner = pa.array(np.repeat(np.arange(len(sets)), counts))
+            yield pa.RecordBatch.from_arrays(
+                [*[part.column(c).take(owner) for c in ("a", "b", "label")], pa.array(np.concatenate(out).view(np.int64)),
+                 pa.array(np.repeat(sizes, counts).astype(np.int32)), pa.array(np.repeat(gaps, counts).astype(np.int32)),
+                 pa.array(np.concatenate(places).astype(np.int32))],
+                ["leader", "id", "label", "shingle", "size", "gap", "place"])
+
+    return rows
+
+
+def _texts_near(ids: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
+    """The texts of `ids`, and a few others, without a shuffle."""
+    taking_part = ids.sparkSession.sparkContext.broadcast(presence_table(ids))
     cell = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS)).alias("cell")
-    near = texts.select(cell, "id", "text").mapInArrow(maybe_present(taking_part), f"id {id_type}, text string")
+    return texts.select(cell, "id", "text").mapInArrow(maybe_present(taking_part), f"id {id_type}, text string")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
+    """The stored `pairs` (a, b, ...) with text_a and text_b. Only their own texts go through the joins."""
+    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+    near = _texts_near(ends, texts, id_type)
     a, b = (near.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare_pairs, f"a {id_type}, b {id_type}")
+    return pairs.join(a, "a").join(b, "b")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
+    """The pairs (a, b) of ids that are similar enough."""
+    both = _with_texts(cut_lineage(pairs.select("a", "b")), texts, id_type)
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare_pairs, f"a {id_type}, b {id_type}")
+
+
+def _crowd_pairs(open_rows: DataFrame, crowds: DataFrame, texts: DataFrame, id_type: str) -> tuple[DataFrame, DataFrame]:
+    """Links to leading documents, and the pairs to compare, among documents that share a crowded shingle.
+
+    Where two similar documents' differences have nothing in common, both are
+    similar to the leading document, so its links join them.
+    """
+    members = cut_lineage(open_rows.join(crowds, "shingle").where("id != leader")
+                          .select(F.col("leader").alias("a"), F.col("id").alias("b"), "label").distinct())
+    near = _texts_near(members.select(F.col("b").alias("id")), texts, id_type)
+    table = texts.sparkSession.sparkContext.broadcast(frequency_table(near.mapInArrow(all_shingles, "shingle long")))
+    rows = cut_lineage(_with_texts(members, texts, id_type).select("a", "b", "label", "text_a", "text_b").mapInArrow(
+        difference_rows(table),
+        f"leader {id_type}, id {id_type}, label {id_type}, shingle long, size int, gap int, place int"))
+    links = rows.where("place = 0").select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    wide, narrow = (rows.where("place > 0").select(
+        "leader", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "label", "size", "gap", "place")]) for s in "ab")
+    narrow = narrow.where(2 * PERCENT * (F.col("place_b") - 1) <= (100 - PERCENT) * F.col("size_b"))
+    most = F.floor((F.col("size_a") + F.col("size_b")) * (100 - PERCENT) / (100 + PERCENT))  # shingles that may differ
+    more = F.col("gap_a") - F.col("gap_b")
+    pairs = (wide.join(narrow, ["leader", "shingle"])
+             .where((F.col("label_a") != F.col("label_b")) & ((more > 0) | ((more == 0) & (F.col("id_a") < F.col("id_b")))))
+             .where((2 * (F.col("place_a") - 1) <= most + more) & (2 * (F.col("place_b") - 1) <= most - more))
+             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    return links, pairs
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -212,7 +294,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     one_of_each = copies.select(F.col("a").alias("id"), F.col("b").alias("same"))  # equal sets are one candidate
     open_rows = cut_lineage(placed.join(mixed.select("shingle"), "shingle", "left_semi").join(one_of_each, "id", "left")
                             .select("shingle", F.coalesce("same", "id").alias("id"), "size", "k", "place", "label").distinct())
-    x, y = (open_rows.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "k", "place", "label")])
+    crowds = cut_lineage(open_rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("leader"))
+                         .where(F.col("n") > CROWD).select("shingle", "leader"))
+    led, crowded = _crowd_pairs(open_rows, crowds, named, id_type)
+    calm = open_rows.join(crowds, "shingle", "left_anti")
+    x, y = (calm.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "k", "place", "label")])
             for s in "ab")
     k = F.least("k_a", "k_b")
     enough = F.ceil((F.col("size_a") + F.col("size_b")) * PERCENT / (100 + PERCENT))
@@ -223,8 +309,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                   .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
                   .agg(F.count("*").alias("n"), F.first(k).alias("k"), F.first(enough - rest).alias("least"))
                   .where("n >= k and n >= least"))
-    more = cut_lineage(_similar(candidates, named, id_type))
-    joined = labels.select("node", "component").unionByName(more.toDF("node", "component"))
+    more = cut_lineage(_similar(candidates.select("a", "b").unionByName(crowded), named, id_type))
+    joined = labels.select("node", "component").unionByName(more.unionByName(led).toDF("node", "component"))
     final = connected_components(joined)
     return (digests.join(final.withColumnRenamed("node", "id"), "id", "left")
             .select("id", "size", F.coalesce("component", "id").alias("component")))

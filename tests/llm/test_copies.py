@@ -64,20 +64,42 @@ def test_dropping_copies_keeps_columns_of_any_name(spark):
     assert exact.drop_copies(docs.limit(0)).count() == 0
 
 
+def linked_by_all_pairs(sets: dict[int, frozenset]) -> dict[int, int]:
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items()
+             if i < j and a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    component, before = {i: i for i in sets}, None
+    while component != before:  # spread the smallest id over links until nothing changes
+        before = dict(component)
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    return component
+
+
 def test_components_equal_those_of_all_pairs(spark):
     rows = made_up_documents()
     sets = {i: shingles(t) for i, t, *_ in rows if i is not None}
-    component = {i: i for i in sets}
-    for _ in sets:  # spread the smallest id over links until nothing changes
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    component[i] = min(component[i], component[j])
+    component = linked_by_all_pairs(sets)
     found = {r.id: (r.size, r.component) for r in jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: (len(s), component[i]) for i, s in sets.items()} | {None: (1, None)}
     assert component[14] == 6 and component[15] == 15  # linked through the copies between, and too far
 
 
+def test_many_texts_of_one_pattern(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD", 4)
+    dice, texts = random.Random(5), []
+    for n in range(240):  # made-up texts, each with some words of the pattern or of an earlier text changed
+        words = list(prose(3, 90) if n % 3 else texts[dice.randrange(n)] if n else prose(3, 90))
+        words = words[:dice.choice([90, 90, 80, 110])] + prose(500 + n, dice.choice([0, 0, 6]))
+        for _ in range(dice.randrange(7)):
+            words[dice.randrange(len(words))] = f"x{dice.randrange(400)}"
+        texts.append(words)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    component = linked_by_all_pairs({i: shingles(t) for i, t in rows})
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component for r in found} == component
+    assert 20 < len(set(component.values())) < 220
+
+
 def test_similar_documents_of_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard.similar_documents(docs).count() == 0

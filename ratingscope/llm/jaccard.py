@@ -191,7 +191,8 @@ def difference_rows(table) -> object:
                 gap = np.setxor1d(first, own, assume_unique=True)
                 shared = (len(first) + len(own) - len(gap)) // 2
                 similar = 100 * shared >= PERCENT * (shared + len(gap))
-                level = levels_of[(gap & np.uint64(CELLS - 1)).astype(np.int64)]
+                level = levels_of[(gap & np.uint64(CELLS - 1)).astype(np.int64)].astype(np.int16)
+                level = np.where(np.isin(gap, first, assume_unique=True), 128 - level, level)  # seldom ones are mostly missing
                 begins = gap[np.argsort(level, kind="stable")][:len(own) * (100 - PERCENT) // PERCENT + 1]
                 out.append(np.concatenate([np.zeros(int(similar), np.uint64), begins]))
                 places.append(np.arange(1 - int(similar), len(begins) + 1))
@@ -229,21 +230,35 @@ def _similar(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare_pairs, f"a {id_type}, b {id_type}")
 
 
-def _crowd_pairs(open_rows: DataFrame, crowds: DataFrame, texts: DataFrame, id_type: str) -> tuple[DataFrame, DataFrame]:
-    """Links to leading documents, and the pairs to compare, among documents that share a crowded shingle.
+def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """`rows` with the components that their `label` now belongs to."""
+    known = labels.where("node != component").withColumnRenamed("node", "label")
+    return rows.join(known, "label", "left").withColumn("label", F.coalesce("component", "label")).drop("component")
+
+
+def _leaders(crowded: DataFrame) -> DataFrame:
+    """For each crowded shingle, the document that consists of such shingles most: few documents lead, typical ones."""
+    share = crowded.groupBy("id").agg((-F.count("*") / F.first("size")).alias("share"))
+    return (crowded.join(share, "id").groupBy("shingle").agg(F.min(F.struct("share", "id"))["id"].alias("leader")))
+
+
+def _crowd_pairs(crowded: DataFrame, labels: DataFrame, texts: DataFrame, id_type: str) -> tuple[DataFrame, DataFrame]:
+    """The components after links to leading documents, and the pairs still to compare among `crowded` documents.
 
     Where two similar documents' differences have nothing in common, both are
     similar to the leading document, so its links join them.
     """
-    members = cut_lineage(open_rows.join(crowds, "shingle").where("id != leader")
+    members = cut_lineage(crowded.join(_leaders(crowded), "shingle").where("id != leader")
                           .select(F.col("leader").alias("a"), F.col("id").alias("b"), "label").distinct())
     near = _texts_near(members.select(F.col("b").alias("id")), texts, id_type)
     table = texts.sparkSession.sparkContext.broadcast(frequency_table(near.mapInArrow(all_shingles, "shingle long")))
     rows = cut_lineage(_with_texts(members, texts, id_type).select("a", "b", "label", "text_a", "text_b").mapInArrow(
         difference_rows(table),
         f"leader {id_type}, id {id_type}, label {id_type}, shingle long, size int, gap int, place int"))
-    links = rows.where("place = 0").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    wide, narrow = (rows.where("place > 0").select(
+    led = rows.where("place = 0").select(F.col("leader").alias("node"), F.col("id").alias("component"))
+    labels = cut_lineage(connected_components(labels.unionByName(led)))
+    labelled = _relabel(rows.where("place > 0"), labels)
+    wide, narrow = (labelled.select(
         "leader", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "label", "size", "gap", "place")]) for s in "ab")
     narrow = narrow.where(2 * PERCENT * (F.col("place_b") - 1) <= (100 - PERCENT) * F.col("size_b"))
     most = F.floor((F.col("size_a") + F.col("size_b")) * (100 - PERCENT) / (100 + PERCENT))  # shingles that may differ
@@ -252,7 +267,7 @@ def _crowd_pairs(open_rows: DataFrame, crowds: DataFrame, texts: DataFrame, id_t
              .where((F.col("label_a") != F.col("label_b")) & ((more > 0) | ((more == 0) & (F.col("id_a") < F.col("id_b")))))
              .where((2 * (F.col("place_a") - 1) <= most + more) & (2 * (F.col("place_b") - 1) <= most - more))
              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    return links, pairs
+    return labels, pairs
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -294,10 +309,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     one_of_each = copies.select(F.col("a").alias("id"), F.col("b").alias("same"))  # equal sets are one candidate
     open_rows = cut_lineage(placed.join(mixed.select("shingle"), "shingle", "left_semi").join(one_of_each, "id", "left")
                             .select("shingle", F.coalesce("same", "id").alias("id"), "size", "k", "place", "label").distinct())
-    crowds = cut_lineage(open_rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("leader"))
-                         .where(F.col("n") > CROWD).select("shingle", "leader"))
-    led, crowded = _crowd_pairs(open_rows, crowds, named, id_type)
-    calm = open_rows.join(crowds, "shingle", "left_anti")
+    crowds = cut_lineage(open_rows.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"))
+    crowded = cut_lineage(open_rows.join(crowds, "shingle").select("shingle", "id", "size", "label"))
+    labels, crowd_pairs = _crowd_pairs(crowded, labels, named, id_type)
+    calm = _relabel(open_rows.join(crowds, "shingle", "left_anti"), labels)
     x, y = (calm.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "k", "place", "label")])
             for s in "ab")
     k = F.least("k_a", "k_b")
@@ -309,8 +324,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                   .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
                   .agg(F.count("*").alias("n"), F.first(k).alias("k"), F.first(enough - rest).alias("least"))
                   .where("n >= k and n >= least"))
-    more = cut_lineage(_similar(candidates.select("a", "b").unionByName(crowded), named, id_type))
-    joined = labels.select("node", "component").unionByName(more.unionByName(led).toDF("node", "component"))
+    more = cut_lineage(_similar(candidates.select("a", "b").unionByName(crowd_pairs), named, id_type))
+    joined = labels.select("node", "component").unionByName(more.toDF("node", "component"))
     final = connected_components(joined)
     return (digests.join(final.withColumnRenamed("node", "id"), "id", "left")
             .select("id", "size", F.coalesce("component", "id").alias("component")))

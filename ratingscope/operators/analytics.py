@@ -301,6 +301,31 @@ def top_reviewers_by_state(business: DataFrame, user: DataFrame, review: DataFra
     return ranked.select("state", "rank", "user_id", "good_reviews")
 
 
+def friendships(user: DataFrame) -> DataFrame:
+    """Distinct (user_id, friend) pairs of known users, in the direction they are listed."""
+    listed = user.where(F.col("user_id").isNotNull()).select("user_id", F.explode(F.split("friends", ",", -1)).alias("raw"))
+    pairs = listed.select("user_id", strip_unicode("raw").alias("friend")).where("friend != user_id").distinct()
+    return pairs.join(known_keys(user, "user_id").withColumnRenamed("user_id", "friend"), "friend", "left_semi")
+
+
+def friend_recommendations(business: DataFrame, user: DataFrame, review: DataFrame, tip: DataFrame,
+                           n: int = 5) -> DataFrame:
+    """Per user, the n businesses that most friends liked and that the user has no review or tip for.
+
+    Likes are reduced to distinct (user, business) pairs first, so repeated
+    reviews neither count twice nor make the join larger.
+    """
+    pair = ["user_id", "business_id"]
+    liked = (review.where(is_good("stars") & F.col("user_id").isNotNull()).select(*pair).distinct()
+             .join(known_keys(business, "business_id"), "business_id", "left_semi"))
+    visited = review.select(*pair).unionByName(tip.select(*pair)).dropna().distinct()
+    counted = (friendships(user).join(liked.withColumnRenamed("user_id", "friend"), "friend")
+               .groupBy(*pair).agg(F.count(F.lit(1)).alias("friends_liking")))
+    ranked = top_n_per_group(counted.join(visited, pair, "left_anti"), ["user_id"],
+                             [F.col("friends_liking").desc(), F.col("business_id").asc()], n)
+    return ranked.select("user_id", "rank", "business_id", "friends_liking")
+
+
 def category_trending(by_year: DataFrame, pairs: DataFrame, business: DataFrame, n: int = 3) -> DataFrame:
     """Per state and year, the n categories whose businesses gathered the most good experiences."""
     states = business_profile(business).select("business_id", "state")

@@ -7,12 +7,13 @@ means a very popular business contributes one row per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.functions.predicates import is_good
-from ratingscope.functions.timeparse import year_of
+from ratingscope.functions.predicates import checkin_pieces, count_of, is_good
+from ratingscope.functions.timeparse import parse_time, year_of
 from ratingscope.operators.canonical import business_profile, checkin_times
+from ratingscope.operators.features import business_attributes
 from ratingscope.operators.ranking import top_n_per_group
 
 
@@ -71,6 +72,36 @@ def trending_businesses(business: DataFrame, review: DataFrame, tip: DataFrame,
                          F.col("score").alias(f"good_experience_count_{year}"))
 
 
+def dataset_scores(dataset: DataFrame, year: int) -> DataFrame:
+    """Name, place and score for `year` of every business in a nested dataset, without its feeds.
+
+    A list that the dataset lacks counts 0. Only the times and ratings of the
+    lists are read, not their text.
+    """
+
+    def in_year(time: Column) -> Column:
+        return F.coalesce(F.year(time) == F.lit(year), F.lit(False))
+
+    flags = {
+        "REVIEW": lambda: F.zip_with("REVIEW.timestamp", "REVIEW.star_rating", lambda t, s: in_year(t) & is_good(s)),
+        "TIP": lambda: F.transform("TIP.timestamp", lambda t: in_year(t)),
+        "CHECKIN": lambda: F.transform(checkin_pieces(F.get(F.col("CHECKIN.timestamps"), 0)),
+                                       lambda piece: in_year(parse_time(piece))),
+    }
+    score = F.lit(0).cast("long")
+    for name, made in flags.items():
+        if name in dataset.columns:
+            score = score + count_of(F.filter(made(), lambda counts: counts))
+    return (dataset.where(F.col("business_id").isNotNull())
+            .select("business_id", *business_attributes(dataset), score.alias("score")))
+
+
+def trending_from_dataset(dataset: DataFrame, year: int = 2017, n: int = 2, by: str = "state") -> DataFrame:
+    """The ranking of `trending_businesses`, from a nested business dataset alone."""
+    ranked = rank_by_score(dataset_scores(dataset, year), [by], n)
+    return ranked.select(by, "business_id", "business_name", F.col("score").alias(f"good_experience_count_{year}"))
+
+
 def good_experience_count(business: DataFrame, review: DataFrame, tip: DataFrame, checkin: DataFrame,
                           year: int = 2017) -> DataFrame:
     """Every known business with its good reviews, check-ins and tips in `year`, and their total (0 when idle)."""

@@ -143,6 +143,11 @@ def run_top_reviewers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_reviewers_by_state(*_feeds(spark, data_dir, "business", "reviewer", "review"))
 
 
+def run_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five businesses for each user that most of their friends liked."""
+    return A.friend_recommendations(*_feeds(spark, data_dir, "business", "reviewer", "review", "tip"))
+
+
 def run_category_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and year, the three categories with the most good experiences."""
     business, review, tip, checkin = _feeds(spark, data_dir, *BUSINESS_FEEDS)

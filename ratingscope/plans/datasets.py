@@ -9,10 +9,12 @@ the materialised copy rather than recomputing the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ratingscope.operators.analytics import business_coordinate_fill
 from ratingscope.operators.features import business_features, user_features
 from ratingscope.operators.nesting import business_dataset, user_dataset
-from ratingscope.schemas import BUSINESS_DATASET, BUSINESS_FEATURES, USER_DATASET, USER_FEATURES
+from ratingscope.schemas import BUSINESS_COORDINATES, BUSINESS_DATASET, BUSINESS_FEATURES, USER_DATASET, USER_FEATURES
 from ratingscope.session import new_run_dir
 from ratingscope.sources.column_groups import join_column_groups, read_column_group, write_column_group
 from ratingscope.sources.tables import read_table
@@ -46,18 +48,25 @@ def build_user_features(spark: SparkSession, dataset_path: str, out_dir: str | N
     return write_column_group(feats, out_dir or new_run_dir(spark, "user_features"))
 
 
+def build_business_coordinates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Store every business's coordinates, filled from its city's mean, as a column group; returns its path."""
+    return write_column_group(business_coordinate_fill(read_table(spark, data_dir, "business")),
+                              out_dir or new_run_dir(spark, "business_coordinates"))
+
+
+def client_view(spark: SparkSession, groups: list[tuple[str, StructType]], key: str, strict: bool = False) -> DataFrame:
+    """Any stored column groups of one entity, each a path and its declared schema, inner-joined on `key`."""
+    return join_column_groups([read_column_group(spark, path, schema, strict) for path, schema in groups], key)
+
+
 def business_client(spark: SparkSession, dataset_path: str, features_path: str, strict: bool = False) -> DataFrame:
-    """The business column groups, read with declared schemas and inner-joined on business_id."""
-    return join_column_groups(
-        [read_column_group(spark, dataset_path, BUSINESS_DATASET, strict),
-         read_column_group(spark, features_path, BUSINESS_FEATURES, strict)], "business_id")
+    """The nested business dataset and the business features as one view."""
+    return client_view(spark, [(dataset_path, BUSINESS_DATASET), (features_path, BUSINESS_FEATURES)], "business_id", strict)
 
 
 def user_client(spark: SparkSession, dataset_path: str, features_path: str, strict: bool = False) -> DataFrame:
-    """The user column groups, read with declared schemas and inner-joined on user_id."""
-    return join_column_groups(
-        [read_column_group(spark, dataset_path, USER_DATASET, strict),
-         read_column_group(spark, features_path, USER_FEATURES, strict)], "user_id")
+    """The nested user dataset and the user features as one view."""
+    return client_view(spark, [(dataset_path, USER_DATASET), (features_path, USER_FEATURES)], "user_id", strict)
 
 
 def run_business_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +95,13 @@ def run_business_client_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return business_client(spark, ds, build_business_features(spark, ds))
 
 
+def run_business_view_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business view with a third column group: where each business lies."""
+    ds = build_business_dataset(spark, data_dir)
+    return client_view(spark, [(ds, BUSINESS_DATASET), (build_business_features(spark, ds), BUSINESS_FEATURES),
+                               (build_business_coordinates(spark, data_dir), BUSINESS_COORDINATES)], "business_id")
+
+
 def run_user_client_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both user column groups, then serve them joined as the 7-column client view."""
     ds = build_user_dataset(spark, data_dir)

@@ -110,4 +110,5 @@ BUSINESS_FEATURES = _struct(
     ("good_review_count", L), ("business_name", S), ("state", S), ("city", S),
     ("is_rfn", T.BooleanType()),
 )
+BUSINESS_COORDINATES = _struct(("business_id", S), ("latitude", D), ("longitude", D), ("filled", T.BooleanType()))
 USER_FEATURES = _struct(("user_id", S), ("num_tips", L), ("num_reviews", L), ("good_review_count", L))

@@ -10,7 +10,7 @@ JOBS = [
     "business_features_as_of", "state_activity_summary", "good_experience_rollup", "user_business_interactions",
     "user_category_vector", "personalized_trending", "city_coordinates", "business_coordinate_fill",
     "rating_drift", "business_monthly_trend", "checkins_by_weekday_hour", "user_activity_span",
-    "top_reviewers_by_state", "category_trending", "review_count_reconciliation",
+    "top_reviewers_by_state", "friend_recommendations", "category_trending","review_count_reconciliation",
 ]
 
 

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from ratingscope.plans.files import ForeignFeed, build_view_from_files
 from ratingscope.sources.landing import UnroutableFile, ingest_feeds, route_path
 
 
@@ -43,6 +44,46 @@ def test_ingest_reads_files_of_one_kind_together(spark, tmp_path):
     assert feeds["CHECKIN"].count() == 0 and feeds["CHECKIN"].columns == ["business_id", "date"]
 
 
+def write_lines(path, records) -> str:
+    path.write_text("".join(json.dumps(r) + "\n" for r in records))
+    return str(path)
+
+
+def test_view_from_files(spark, tmp_path):
+    # Invented records for the test.
+    time = "2017-01-02 03:04:05"
+    paths = [
+        write_lines(tmp_path / "business.json", [{"business_id": "b1", "name": "Café", "state": "NV", "categories": "Food"},
+                                                 {"business_id": "b2"}]),
+        write_lines(tmp_path / "review_1.json", [{"business_id": "b1", "review_id": "r1", "user_id": "u1", "stars": 4.0,
+                                                  "date": time, "text": "two\nlines"}]),
+        write_lines(tmp_path / "review_2.json", [{"business_id": "b1", "review_id": "r2", "user_id": "u9", "stars": 1.0}]),
+        write_lines(tmp_path / "tip.json", [{"business_id": "b9", "user_id": "u1", "text": "of no business"}]),
+    ]
+    view = build_view_from_files(spark, paths, "business", str(tmp_path / "out"))
+    rows = {r.business_id: r for r in view.collect()}
+    assert set(rows) == {"b1", "b2"} and len(view.columns) == 13
+    one, two = rows["b1"], rows["b2"]
+    assert [(r.review_id, r.text, str(r.timestamp)) for r in one.REVIEW] == [("r1", "two\nlines", time), ("r2", None, "None")]
+    assert (one.num_reviews, one.good_review_count, one.is_rfn, one.TIP, one.CHECKIN) == (2, 1, True, None, None)
+    assert (two.REVIEW, two.num_reviews, two.business_name) == (None, 0, None)
+    with pytest.raises(FileExistsError):
+        build_view_from_files(spark, paths, "business", str(tmp_path / "out"))
+    users = write_lines(tmp_path / "user.json", [{"user_id": "u1", "name": "Ann", "average_stars": 4.5}])
+    [user] = build_view_from_files(spark, [users, *paths[1:]], "user", str(tmp_path / "users")).collect()
+    assert (user.user_id, user.num_reviews, user.num_tips) == ("u1", 1, 1)
+
+
+def test_files_of_no_use_stop_the_job_before_reading(spark, tmp_path):
+    target = str(tmp_path / "out")
+    for paths, error in [(["/nowhere/business.json", "/nowhere/user.json"], ForeignFeed),
+                         (["/nowhere/business.json", "/nowhere/photo.json"], UnroutableFile),
+                         (["/nowhere/review.json"], ValueError)]:
+        with pytest.raises(error):
+            build_view_from_files(spark, paths, "business", target)
+    assert not (tmp_path / "out").exists()
+
+
 def test_caller_names_a_kind(spark, tmp_path):
     # An invented file whose name names no feed.
     p = tmp_path / "export_0001.json"

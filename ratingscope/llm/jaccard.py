@@ -242,8 +242,9 @@ def _leaders(crowded: DataFrame) -> DataFrame:
     return (crowded.join(share, "id").groupBy("shingle").agg(F.min(F.struct("share", "id"))["id"].alias("leader")))
 
 
-def _crowd_pairs(crowded: DataFrame, labels: DataFrame, texts: DataFrame, id_type: str) -> tuple[DataFrame, DataFrame]:
-    """The components after links to leading documents, and the pairs still to compare among `crowded` documents.
+def _crowd_pairs(crowded: DataFrame, links: DataFrame, texts: DataFrame,
+                 id_type: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`links` with those to leading documents, their components so far, and the pairs still to compare in crowds.
 
     Where two similar documents' differences have nothing in common, both are
     similar to the leading document, so its links join them.
@@ -255,8 +256,8 @@ def _crowd_pairs(crowded: DataFrame, labels: DataFrame, texts: DataFrame, id_typ
     rows = cut_lineage(_with_texts(members, texts, id_type).select("a", "b", "label", "text_a", "text_b").mapInArrow(
         difference_rows(table),
         f"leader {id_type}, id {id_type}, label {id_type}, shingle long, size int, gap int, place int"))
-    led = rows.where("place = 0").select(F.col("leader").alias("node"), F.col("id").alias("component"))
-    labels = cut_lineage(connected_components(labels.unionByName(led)))
+    links = links.unionByName(rows.where("place = 0").select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    labels = cut_lineage(connected_components(links, rounds=2))
     labelled = _relabel(rows.where("place > 0"), labels)
     wide, narrow = (labelled.select(
         "leader", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "label", "size", "gap", "place")]) for s in "ab")
@@ -267,7 +268,7 @@ def _crowd_pairs(crowded: DataFrame, labels: DataFrame, texts: DataFrame, id_typ
              .where((F.col("label_a") != F.col("label_b")) & ((more > 0) | ((more == 0) & (F.col("id_a") < F.col("id_b")))))
              .where((2 * (F.col("place_a") - 1) <= most + more) & (2 * (F.col("place_b") - 1) <= most - more))
              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    return labels, pairs
+    return links, labels, pairs
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -299,7 +300,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     firsts = (shared.where("id != first").groupBy(F.col("first").alias("a"), F.col("id").alias("b"))
               .agg(F.count("*").alias("n"), F.first("size").alias("size")).where("20 * n >= size"))
     links = cut_lineage(_similar(firsts, named, id_type).unionByName(copies))
-    labels = cut_lineage(connected_components(links))
+    labels = cut_lineage(connected_components(links, rounds=1))
 
     # Count what documents of different components share, and compare where the similarity is possible.
     label = F.coalesce("component", "id")
@@ -311,7 +312,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                             .select("shingle", F.coalesce("same", "id").alias("id"), "size", "k", "place", "label").distinct())
     crowds = cut_lineage(open_rows.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"))
     crowded = cut_lineage(open_rows.join(crowds, "shingle").select("shingle", "id", "size", "label"))
-    labels, crowd_pairs = _crowd_pairs(crowded, labels, named, id_type)
+    links, labels, crowd_pairs = _crowd_pairs(crowded, links, named, id_type)
     calm = _relabel(open_rows.join(crowds, "shingle", "left_anti"), labels)
     x, y = (calm.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "k", "place", "label")])
             for s in "ab")
@@ -325,8 +326,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                   .agg(F.count("*").alias("n"), F.first(k).alias("k"), F.first(enough - rest).alias("least"))
                   .where("n >= k and n >= least"))
     more = cut_lineage(_similar(candidates.select("a", "b").unionByName(crowd_pairs), named, id_type))
-    joined = labels.select("node", "component").unionByName(more.toDF("node", "component"))
-    final = connected_components(joined)
+    final = connected_components(links.unionByName(more))
     return (digests.join(final.withColumnRenamed("node", "id"), "id", "left")
             .select("id", "size", F.coalesce("component", "id").alias("component")))
 

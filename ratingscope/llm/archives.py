@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +21,9 @@ ARC_FIELDS = {
     b"1": ("url", "ip", "date", "type", "length"),
     b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
 }
+ADDRESS = re.compile(rb"^[a-z][a-z0-9+.-]*:", re.IGNORECASE | re.MULTILINE)
+DATE, LENGTH = re.compile("[0-9]{8,14}"), re.compile("[0-9]{1,18}")
+UNREADABLE = "unreadable"  # the type of what stands between the records of a damaged archive
 RECORD_END = "\r\n\r\n"
 LEAST_REVISIT_BYTES = 100
 RECORD = ("record_id string, warc_type string, target_uri string, warc_date string, http_header binary, payload binary, "
@@ -30,29 +34,51 @@ ARROW_RECORD = pa.schema([("record_id", pa.string()), ("warc_type", pa.string())
 READ_AT_ONCE = 256  # records in a batch
 
 
+def arc_header(content: bytes, at: int, layouts: Iterable[tuple[str, ...]],
+               dated: bool = True) -> tuple[dict[str, str], int, int] | None:
+    """The fields of the header line at `at` by the first layout that fits, and where its block starts and should end."""
+    end = content.find(b"\n", at)
+    line = content[at:end].decode("utf-8", "replace").strip() if end >= 0 else ""
+    for names in layouts:
+        fields = dict(zip(names, values := line.rsplit(" ", len(names) - 1)))
+        if (len(values) == len(names) and LENGTH.fullmatch(fields["length"])
+                and (not dated or DATE.fullmatch(fields["date"]))):
+            return fields, end + 1, end + 1 + int(fields["length"])
+    return None
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Each record's position, header fields and block. A truncated last record is left out."""
+    """Each record's position, header fields and block.
+
+    Where a header can't be read or its length leads past the end, reading goes on at
+    the next line that is surely a header. The part between comes as a block whose only
+    field is the date of the header before it (1970 if there is none). A truncated last
+    record is left out.
+    """
     if content[:2] == b"\x1f\x8b":
         content = gzip.decompress(content)
-    at, fields = 0, ARC_FIELDS[b"1"]
+    at, layouts, date = 0, [ARC_FIELDS[b"2"], ARC_FIELDS[b"1"]], "19700101"
     while at < len(content):
         if content[at:at + 1] in b"\r\n":
             at += 1
             continue
-        end = content.find(b"\n", at)
-        line = content[at:end].decode("utf-8", "replace").strip() if end >= 0 else ""
-        about = line.startswith("filedesc://")
-        # The version block's own line has the fields of version 1 or 2; its text, which follows, says which.
-        names = ARC_FIELDS[content[end + 1:end + 2]] if about and content[end + 1:end + 2] in ARC_FIELDS else fields
-        values = line.rsplit(" ", len(names) - 1)
-        if len(values) != len(names) or not values[-1].isdigit() or end + 1 + int(values[-1]) > len(content):
-            return
-        block = content[end + 1:end + 1 + int(values[-1])]
-        if about:
-            fields = names
+        # After a record a header is due, so an odd date doesn't matter there.
+        header = arc_header(content, at, layouts) or arc_header(content, at, layouts[:1], dated=False)
+        if header is None or header[2] > len(content):
+            later = (m.start() for m in ADDRESS.finditer(content, at + 1))
+            after = next((p for p in later if (h := arc_header(content, p, layouts)) and h[2] <= len(content)), None)
+            if after is not None or header is None:
+                yield at, {"date": date}, content[at:after]
+            at = len(content) if after is None else after
+            continue
+        fields, start, stop = header
+        date, names = fields["date"], tuple(fields)
+        if fields["url"].startswith("filedesc://"):  # the text of the version block says which fields follow
+            names = ARC_FIELDS.get(content[start:start + 1], names)
         else:
-            yield at, dict(zip(names, values)), block
-        at = end + 1 + len(block)
+            yield at, fields, content[start:stop]
+        layouts.sort(key=lambda layout: layout != names)
+        at = stop
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -86,8 +112,9 @@ def convert(archives: DataFrame, key_header: str = "X-Record-Key") -> DataFrame:
     `archives` has path and content, as Spark's binaryFile source gives them; null
     contents hold no records. A record's identifier follows from its path and
     position, so converting again gives the same. HTTP answers become responses,
-    anything else resources. `record_key` is the whole number in the HTTP header
-    field `key_header`, if there is one.
+    anything else resources. A part of a damaged file that can't be read as records
+    becomes a row of the type `unreadable` without an address. `record_key` is the
+    whole number in the HTTP header field `key_header`, if there is one.
     """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -96,8 +123,9 @@ def convert(archives: DataFrame, key_header: str = "X-Record-Key") -> DataFrame:
                 for at, fields, block in arc_records(content.as_py() or b""):
                     header, payload = split_http(block)
                     key, date = header_value(header, key_header), fields["date"].ljust(14, "0")
-                    yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{at}')}", "response" if header else "resource",
-                           fields["url"], f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
+                    kind = UNREADABLE if "url" not in fields else "response" if header else "resource"
+                    yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{at}')}", kind, fields.get("url"),
+                           f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
                            header, payload, hashlib.sha256(payload).hexdigest(), int(key) if key and key.isdigit() else None)
 
     return archives.select("path", "content").mapInArrow(lambda batches: _batches(rows(batches), ARROW_RECORD), RECORD)
@@ -108,10 +136,12 @@ def mark_revisits(records: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) ->
 
     Of equal payloads of `least_bytes` and more, the record with the smallest key
     keeps it, then that with the smallest identifier. Others become revisits
-    without a payload. Only digests are grouped, never payloads.
+    without a payload. Unreadable parts stay as they are. Only digests are grouped,
+    never payloads.
     """
     rank = F.struct(F.col("record_key").isNull().alias("no_key"), "record_key", "record_id")
-    named = records.where(F.length("payload") >= least_bytes).select("payload_digest", "record_id", rank.alias("rank"))
+    whole = records.where((F.length("payload") >= least_bytes) & (F.col("warc_type") != UNREADABLE))
+    named = whole.select("payload_digest", "record_id", rank.alias("rank"))
     firsts = (named.groupBy("payload_digest").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("payload_digest", F.col("first.record_id").alias("refers_to")))
     repeats = named.join(firsts, "payload_digest").where("record_id != refers_to").select("record_id", "refers_to")

@@ -76,3 +76,25 @@ def test_archives_come_back_whole_and_repeats_refer_to_the_first(spark, tmp_path
     found = {r.record_key: (r.payload_bytes, r.record_type, r.refers_to) for r in archives.payload_index(back).collect()}
     assert found == {2: (len(long), "response", None), 5: (len(long), "revisit", 2), 6: (4, "response", None),
                      7: (0, "response", None), 8: (4, "response", None)}
+
+
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("old, new", [
+    (b"http://a.example/2 192", b"192"), (b"http://a.example/2 ", b"\xff\n"), (b"filedesc://x.arc 0.0.0.0 ", b"filedesc: "),
+    (b"text/html", b"text/html 99999999\n")])
+def test_records_after_a_damaged_header_are_read(spark, tmp_path, version, old, new):
+    """The archive is made up and damaged on purpose."""
+    pages = [(key, b"page %d\nof the years 1 2 3 4 5\n" % key * 9) for key in (1, 2, 3, 4)]
+    good = arc_file(version, pages)
+    at = good.index(old, good.index(b"http://a.example/2") if b"text" in old else 0)
+    content = good[:at] + new + good[at + len(old):]
+    records = archives.convert(spark.createDataFrame([("a", content), ("b", content)], "path string, content binary"))
+    archives.write_warc(archives.mark_revisits(records), str(tmp_path / "warc"))
+    back = archives.read_warc(spark, str(tmp_path / "warc")).collect()
+    lost = set() if b"filedesc" in old else {2}
+    read = [r for r in back if r.warc_type != "unreadable"]
+    assert sorted(r.record_key for r in read) == sorted(2 * list({1, 2, 3, 4} - lost))
+    assert {r.target_uri for r in read} == {f"http://a.example/{key}" for key in {1, 2, 3, 4} - lost}
+    skipped = [r for r in back if r.warc_type == "unreadable"]
+    assert len(skipped) == 2 and all(r.payload in content and r.target_uri is None for r in skipped)
+    assert all(pages[1][1] in r.payload for r in skipped if lost)

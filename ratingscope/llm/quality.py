@@ -3,8 +3,8 @@
 Every document gets plain counts (words, symbols, repeated lines and passages).
 Fixed base rules reject texts that are too short or repeat themselves. All other
 limits are adaptive: quantile sketches of each measure are built per language
-and source, merged per language and over everything for small groups, and a
-document is rejected when it lies far outside the usual range of its group.
+and source, merged per language and over everything, and blended with these for
+small groups. A document is rejected when it lies far outside the usual range of its group.
 """
 
 from __future__ import annotations
@@ -112,10 +112,11 @@ def base_failed(counts: Column, min_words: int = 10, max_repeat_percent: int = 2
 def usual_ranges(counted: DataFrame, counts: str, min_group: int = 200) -> DataFrame:
     """Quartiles of every measure per language and source, from mergeable quantile sketches.
 
-    A group of fewer than `min_group` documents takes the quartiles of its
-    language, and a small language those of all documents. Documents that fail
-    the base rules don't count. Returns lang, source and `<measure>_low` and
-    `<measure>_high` (the first and third quartile).
+    The quartiles of a group of fewer than `min_group` documents are blended with
+    those of its language, and a small language's with those of all documents. Their
+    own weight grows evenly with the count, up to 1 at `min_group`, so no size makes the
+    limits jump. Documents that fail the base rules don't count. Returns lang, source
+    and `<measure>_low` and `<measure>_high` (the first and third quartile).
     """
     m = F.col(counts)
     counting = F.when(~base_failed(m), True)
@@ -129,10 +130,15 @@ def usual_ranges(counted: DataFrame, counts: str, min_group: int = 200) -> DataF
               .join(F.broadcast(overall.alias("o"))))  # one row
 
     def quartile(name: str, q: float) -> Column:
-        sketch = (F.when(F.col("g.n") >= min_group, F.col(f"g.{name}"))
-                  .when(F.col("l.n") >= min_group, F.col(f"l.{name}"))
-                  .when(F.col("o.n") > 0, F.col(f"o.{name}")))
-        return F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        overall, lang, group = [
+            F.kll_sketch_get_quantile_double(F.when(F.col(f"{level}.n") > 0, F.col(f"{level}.{name}")), F.lit(q))
+            for level in "olg"]
+
+        def blend(own: Column, n: Column, wider: Column) -> Column:
+            weight = F.least(n / min_group, F.lit(1.0))
+            return F.coalesce(weight * own + (1 - weight) * wider, wider)
+
+        return blend(group, F.col("g.n"), blend(lang, F.col("l.n"), overall))
 
     return joined.select("g.lang", "g.source",
                          *[quartile(n, q).alias(f"{n}_{end}") for n in RATES for end, q in (("low", 0.25), ("high", 0.75))])

@@ -26,6 +26,20 @@ def test_counts_and_verdicts(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_one_more_document_moves_no_limit_by_a_step(spark):
+    def highest_symbols(size: int) -> float:
+        """The upper quartile of a source of `size` documents full of symbols, in a language with few."""
+        counts = F.struct(*[F.lit(n).cast("long").alias(c) for c, n in zip(quality.COUNTS, (100, 500, 0, 1, 0, 0))])
+        rows = spark.range(2000 + size).select(
+            F.lit("en").alias("lang"), F.when(F.col("id") < size, "odd").otherwise("plain").alias("source"),
+            counts.withField("n_symbols", F.when(F.col("id") < size, 80).otherwise(0).cast("long")).alias("c"))
+        return quality.usual_ranges(rows, "c").where("source = 'odd'").first().symbols_high
+
+    few, below, at, many = [highest_symbols(n) for n in (2, 199, 200, 1000)]
+    assert abs(at - below) < 0.01
+    assert 0 <= few < 0.05 and at == many == 0.8  # a large group has its own limits
+
+
 def test_scores_of_held_out_texts_separate_the_labels(spark):
     pick = random.Random(5)
     words = ["".join(pick.choices("aeinrstlo", k=pick.randint(2, 8))) for _ in range(400)]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratingscope.llm import bpe, chat, compression, counts, exact, jaccard, packing, quality, segments
+from ratingscope.llm import (
+    bpe, chat, collocations, compression, counts, exact, jaccard, lines, packing, quality, segments,
+)
 from ratingscope.llm.packing import default_vocabulary
 
 
@@ -72,3 +74,15 @@ def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     return compression.score(docs, compression.learn(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def run_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of lines, how many of them stand in other documents too and go, and a digest of the rest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return lines.drop_common_lines(docs, counts="counts").select("doc_id", "counts.*", kept.alias("kept_sha256"))
+
+
+def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of two and three words that belong together most."""
+    return collocations.find_collocations(_table(spark, folder, "documents").select("text", "lang"))

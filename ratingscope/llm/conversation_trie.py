@@ -76,7 +76,7 @@ def build_trie(turns: DataFrame, ids: DataFrame | None = None) -> tuple[DataFram
 
     # Each node belongs to the sequence of its smallest conversation, so what holds once for a node
     # is added up along that sequence alone.
-    nodes = own.groupBy(*NODE).agg(F.sum("weight").alias("n_convs"), F.min("conv_id").alias("first"))
+    nodes = cut_lineage(own.groupBy(*NODE).agg(F.sum("weight").alias("n_convs"), F.min("conv_id").alias("first")))
     path, below = Window.partitionBy("conv_id").orderBy("depth"), Window.partitionBy("conv_id").orderBy(F.desc("depth"))
     mine = F.col("first") == F.col("conv_id")
     placed = own.join(nodes, NODE).select(

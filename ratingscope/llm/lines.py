@@ -12,15 +12,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ratingscope.llm.batches import chunks, text_column
+from ratingscope.llm.filters import bits_of, cells, filter_rows, filter_table, filter_words, word_of
 from ratingscope.llm.words import IS_SPACE, LOWER, range_hashes, text_bytes
 from ratingscope.session import cut_lineage
 
-ONCE_WORDS = 1 << 21                       # 64-bit words of a task's filter of lines seen once, 16 MB
-MOST_WORDS, LEAST_WORDS = 1 << 24, 1 << 10  # bounds of a filter that every task gets, 128 MB and 8 KB
-RECENT = 1 << 16                           # hashes that a task remembers to send frequent ones on only twice
+ONCE_WORDS = 1 << 21  # 64-bit words of a task's filter of lines seen once, 16 MB
+RECENT = 1 << 16      # hashes that a task remembers to send frequent ones on only twice
 
 
 def long_lines(texts: pa.Array, least_chars: int) -> tuple[np.ndarray, ...]:
@@ -67,41 +67,17 @@ def line_hashes(least_chars: int):
     return hashes
 
 
-def _cell(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's word in a filter of `words` words (a power of two), and its two bits in that word."""
-    one, two = ((hashes >> np.uint64(shift)) & np.uint64(63) for shift in (40, 50))
-    return (hashes & np.uint64(words - 1)).astype(np.int64), (np.uint64(1) << one) | (np.uint64(1) << two)
-
-
 def seen_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashes that came before in the same task, and a few others. Equal hashes must come to one task."""
     once = np.zeros(ONCE_WORDS, np.uint64)
     for batch in batches:
         values, times = np.unique(batch.column("hash").to_numpy().view(np.uint64), return_counts=True)
-        word, bits = _cell(values, ONCE_WORDS)
+        word, bits = cells(values, ONCE_WORDS)
         again = (times > 1) | (once[word] & bits == bits)
         np.bitwise_or.at(once, word, bits)
         yield pa.RecordBatch.from_arrays([pa.array(values[again].view(np.int64))], ["hash"])
 
 
-def filter_words(entries: int) -> int:
-    """Words of a filter with 16 bits for each entry, up to a fixed bound; beyond it, more others pass."""
-    return min(MOST_WORDS, max(LEAST_WORDS, 1 << max(0, entries // 4 - 1).bit_length()))
-
-
-def filter_rows(hashes: DataFrame, words: int) -> DataFrame:
-    """A Bloom filter of the column `hash` as rows (word, bits), one for each word that isn't zero."""
-    return hashes.groupBy(_word("hash", words).alias("word")).agg(F.bit_or(_bits("hash")).alias("bits"))
-
-
-def _word(column: str, words: int) -> Column:
-    return F.col(column).bitwiseAND(F.lit(words - 1))
-
-
-def _bits(column: str) -> Column:
-    return F.expr(" | ".join(f"shiftleft(1L, cast(shiftrightunsigned({column}, {shift}) & 63 as int))" for shift in (40, 50)))
-
-
 def repeated_lines(twice, least_chars: int):
     """A function from (id, version, text) to the lines that filter `twice` lets pass, with their places."""
 
@@ -110,7 +86,7 @@ def repeated_lines(twice, least_chars: int):
         for part in chunks(batches):
             texts = text_column(part)
             owner, place, found, starts, ends = long_lines(texts, least_chars)
-            word, bits = _cell(found, len(table))
+            word, bits = cells(found, len(table))
             kept = np.flatnonzero(table[word] & bits == bits)
             raw = LOWER[text_bytes(texts)[0]].tobytes() if len(kept) else b""
             places: dict[tuple[int, bytes], list[int]] = {}
@@ -134,14 +110,12 @@ def _lines_to_drop(texts: DataFrame, id_type: str, least_chars: int, least_docs:
     context = texts.sparkSession.sparkContext
     hashes = texts.select("text").mapInArrow(line_hashes(least_chars), "hash long")
     again = cut_lineage(hashes.repartition("hash").mapInArrow(seen_again, "hash long"))
-    table = np.zeros(filter_words(again.count()), np.uint64)
-    rows = filter_rows(again, len(table)).toArrow()
-    table[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     suspects = cut_lineage(texts.mapInArrow(
-        repeated_lines(context.broadcast(table), least_chars),
+        repeated_lines(context.broadcast(filter_table(again)), least_chars),
         f"id {id_type}, version long, line string, places array<int>"))
-    common = (suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("last"))
-              .where(F.col("n") >= least_docs).select("line", "last"))
+    # Stored by itself, so that the join with a very common line can be split.
+    common = cut_lineage(suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+                         .where(F.col("n") >= least_docs).select("line", "last"))
     return (suspects.join(common, "line").where(~F.col("id").eqNullSafe(F.col("last")))
             .groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
 
@@ -172,8 +146,8 @@ def drop_common_lines(docs: DataFrame, id_column: str = "doc_id", least_chars: i
     words = filter_words(drops.count())
     concerned = F.broadcast(filter_rows(drops.select(F.xxhash64("id", "version").alias("hash")), words))
     marked = (rows.withColumn("version", version).withColumn("hash", F.xxhash64(key, "version"))
-              .withColumn("cell", _word("hash", words)).join(concerned, F.col("cell") == F.col("word"), "left"))
-    passes = F.coalesce(F.col("bits").bitwiseAND(_bits("hash")) == _bits("hash"), F.lit(False))
+              .withColumn("cell", word_of("hash", words)).join(concerned, F.col("cell") == F.col("word"), "left"))
+    passes = F.coalesce(F.col("bits").bitwiseAND(bits_of("hash")) == bits_of("hash"), F.lit(False))
     changed = marked.where(passes).select(*rows.columns, "version").join(
         drops.withColumnRenamed("version", "of"), F.col(key).eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
 

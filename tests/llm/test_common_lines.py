@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from ratingscope.llm import lines
+from ratingscope.llm import filters, lines
 
 SCHEMA = "doc_id long, text string, id long, version string, line string, hash int, dropped int"
 
@@ -69,4 +69,4 @@ def test_filters_never_miss_a_repeated_hash(monkeypatch):
     repeated = numbers[:500]
     batches = [pa.RecordBatch.from_arrays([pa.array(part)], ["hash"]) for part in (numbers[:1500], numbers[1500:], repeated)]
     assert set(repeated) <= {h for b in lines.seen_again(batches) for h in b.column("hash").to_pylist()}
-    assert [lines.filter_words(n) for n in (0, 5000, 10**12)] == [1 << 10, 1 << 11, 1 << 24]
+    assert [filters.filter_words(n) for n in (0, 5000, 10**12)] == [1 << 10, 1 << 11, 1 << 24]

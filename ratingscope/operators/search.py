@@ -10,10 +10,10 @@ distance, keeps the 50 closest by (distance, term), gives them all the largest
 df among them, divides each weight by 1 + distance, takes each document's best
 expansion per query term and sums over query terms.
 
-Plan shape: query terms are few, so they are joined to the index as a
-broadcast table whose size is bounded by the query. Vocabulary candidates are
-found with an equi-join on term length (|len(a) - len(b)| <= fuzziness), never
-by pairing every vocabulary term with every query term. Postings carry their
+Plan shape: query terms are few, so they are joined to the index as a broadcast
+table, once their size in bytes is checked. Two words within two edits are equal
+after up to two letters are deleted from each. So vocabulary candidates are found
+with an equality join on such variants, which are stored with the index. Postings carry their
 document length so scoring needs no join with a per-document table.
 """
 
@@ -29,19 +29,23 @@ from ratingscope.operators.ids import assign_dense_ids
 from ratingscope.operators.ranking import top_n_per_group
 from ratingscope.session import cut_lineage
 
-# Largest query-side table joined as a broadcast; larger ones take a shuffle join.
-BROADCAST_ROWS = 2_000_000
+# Largest query-side table joined as a broadcast, in bytes of its values; larger ones take a shuffle join.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast when its counted rows fit under `max_rows`, else unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The stored table `df`, marked for broadcast when its values have at most `max_bytes` bytes."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 K1 = 1.2
 B = 0.75
 # Expansions kept per query term in fuzzy search.
 MAX_EXPANSIONS = 50
+# Letters deleted for the stored variants, and the longest term that has them: their number grows with the square of the length.
+DELETIONS = 2
+LONGEST_VARIED = 30
 # Hits returned when a request does not name its own count.
 DEFAULT_K = 10
 SCORE_PLACES = 6
@@ -53,31 +57,31 @@ def review_documents(business: DataFrame, review: DataFrame) -> DataFrame:
     """One search document per review of a known business, numbered 0..n-1 without gaps.
 
     Ids follow ascending (business_id, review_id, timestamp, star_rating, text),
-    NULLs first. The parsed `timestamp` is kept for incremental indexing.
+    NULLs first. The parsed `timestamp` is kept for incremental indexing, and
+    `user_id` to find a user's documents.
     """
     names = business_profile(business).select("business_id", "business_name")
     rows = (review.where(F.col("business_id").isNotNull())
-            .select("business_id", "review_id", parse_time("date").alias("timestamp"),
+            .select("business_id", "review_id", "user_id", parse_time("date").alias("timestamp"),
                     F.col("stars").alias("star_rating"), F.col("text").alias("review_text"))
             .join(names, "business_id"))
     numbered = assign_dense_ids(rows, [F.col(c).asc_nulls_first() for c in DOCUMENT_ORDER])
-    return numbered.select("id", "business_name", "business_id", "review_id", "review_text", "timestamp")
+    return numbered.select("id", "business_name", "business_id", "review_id", "review_text", "timestamp", "user_id")
 
 
 def postings(docs: DataFrame, id_col: str = "id", text_col: str = "review_text") -> DataFrame:
-    """(term, id, tf, dl) for every term occurring in a document, clustered and sorted by (term, id).
+    """(term, id, tf, dl) for every term occurring in a document.
 
     All tokens of a document sit in one task, so the map-side partial
     aggregation already yields final (term, id) counts and only distinct pairs
     are shuffled, hash-partitioned on the grouping keys: a term found in a third
-    of all documents is still spread over every task. Sorting by term inside
-    each partition lets a stored copy skip Parquet row groups for a term lookup.
+    of all documents is still spread over every task.
     """
     toks = docs.select(F.col(id_col).alias("id"), tokens(text_col).alias("_t"))
     toks = toks.where(F.array_size("_t") > 0).select("id", F.array_size("_t").cast("long").alias("dl"),
                                                      F.explode("_t").alias("term"))
     counted = toks.groupBy("term", "id", "dl").agg(F.count(F.lit(1)).alias("tf"))
-    return counted.select("term", "id", "tf", "dl").sortWithinPartitions("term", "id")
+    return counted.select("term", "id", "tf", "dl")
 
 
 def lengths(docs: DataFrame, id_col: str = "id", text_col: str = "review_text") -> DataFrame:
@@ -112,23 +116,48 @@ def query_frame(spark: SparkSession, query: str, fuzziness: int = 0, k: int = DE
                                  "request_id long, query_text string, fuzziness int, top_k int")
 
 
-def expansions(terms: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(request_id, qterm, term, d, df) for each kept vocabulary expansion of each query term.
+def variants(word: str, deletions: Column | int) -> Column:
+    """Every distinct text that is left after deleting up to `deletions` (at most 2) letters of column `word`."""
+    once = F.expr(f"transform(sequence(1, length({word})), i -> overlay({word} placing '' from i for 1))")
+    twice = F.expr(f"flatten(transform(sequence(1, length({word}) - 1), i -> transform(sequence(i, length({word}) - 1), "
+                   f"j -> overlay(overlay({word} placing '' from i for 1) placing '' from j for 1))))")
+    least, none = F.lit(deletions) if isinstance(deletions, int) else deletions, F.array().cast("array<string>")
+    one = F.when((least >= 1) & (F.length(word) > 0), once).otherwise(none)
+    two = F.when((least >= 2) & (F.length(word) > 1), twice).otherwise(none)
+    return F.array_distinct(F.concat(F.array(word), one, two))
 
-    `terms` holds (request_id, qterm, f). Candidates come from an equi-join on
-    term length; the query side is broadcast once its row count is checked.
+
+def deletion_variants(vocab: DataFrame) -> DataFrame:
+    """(variant, term) for the terms of up to `LONGEST_VARIED` letters."""
+    return (vocab.where(F.length("term") <= LONGEST_VARIED)
+            .select(F.explode(variants("term", DELETIONS)).alias("variant"), "term"))
+
+
+def probe_variants(terms: DataFrame) -> DataFrame:
+    """`terms` (request_id, qterm, f) with one row for each `variant` of the query term."""
+    return terms.select("request_id", "qterm", "f", F.explode(variants("qterm", F.col("f"))).alias("variant"))
+
+
+def expansions(terms: DataFrame, vocab: DataFrame, probes: DataFrame, stored_variants: DataFrame) -> DataFrame:
+    """(request_id, qterm, term, d, df, df_star) for each kept vocabulary expansion of each query term.
+
+    `terms` holds (request_id, qterm, f) and `probes` their variants; both are
+    stored tables. Terms too long to have variants, and all terms where f is over
+    `DELETIONS`, are found by their length instead.
     """
-    probes = terms.select("request_id", "qterm", "f",
-                          F.explode(F.sequence(F.length("qterm") - F.col("f"), F.length("qterm") + F.col("f")))
-                          .alias("_len"))
-    cands = (vocab.select("term", "df", F.length("term").alias("_len"))
-             .join(broadcast_if_small(probes), "_len")
-             .select("request_id", "qterm", "term", "df",
-                     F.expr("levenshtein(term, qterm, f)").alias("d"))
-             .where(F.col("d") >= 0))
-    kept = top_n_per_group(cands, ["request_id", "qterm"], [F.col("d").asc(), F.col("term").asc()],
-                           MAX_EXPANSIONS, "_r")
-    return kept.withColumn("df_star", F.max("df").over(Window.partitionBy("request_id", "qterm"))).drop("_r")
+    near = stored_variants.join(broadcast_if_small(probes), "variant").select("request_id", "qterm", "f", "term")
+    special = terms.where((F.length("qterm") + F.col("f") > LONGEST_VARIED) | (F.col("f") > DELETIONS))
+    lengths = F.explode(F.sequence(F.length("qterm") - F.col("f"), F.length("qterm") + F.col("f")))
+    by_length = (vocab.select("term", F.length("term").alias("letters"))
+                 .join(special.select("request_id", "qterm", "f", lengths.alias("letters")), "letters")
+                 .where((F.col("letters") > LONGEST_VARIED) | (F.col("f") > DELETIONS))
+                 .select("request_id", "qterm", "f", "term"))
+    cands = (near.unionByName(by_length).withColumn("d", F.expr("levenshtein(term, qterm, f)")).where(F.col("d") >= 0)
+             .select("request_id", "qterm", "term", "d").distinct())
+    kept = materialise(top_n_per_group(cands, ["request_id", "qterm"], [F.col("d").asc(), F.col("term").asc()],
+                                       MAX_EXPANSIONS, "_r").drop("_r"))
+    counted = vocab.join(broadcast_if_small(kept), "term").select("request_id", "qterm", "term", "d", "df")
+    return counted.withColumn("df_star", F.max("df").over(Window.partitionBy("request_id", "qterm")))
 
 
 # Most distinct expansion terms pushed into the postings scan as a literal IN list.
@@ -140,7 +169,8 @@ def postings_for(post: DataFrame, exp: DataFrame) -> DataFrame:
 
     Postings files are sorted by term, so the scan skips row groups whose term
     range holds none of the wanted terms. The list is gathered only when its
-    counted size is within `PUSHDOWN_TERMS`; otherwise the join alone filters.
+    counted size is within `PUSHDOWN_TERMS`; beyond it, the folders of the terms
+    and the join filter.
     """
     terms = exp.select("term").distinct()
     if terms.count() > PUSHDOWN_TERMS:

@@ -16,7 +16,7 @@ from ratingscope.operators import search as S
 from ratingscope.session import checkpoint_root, new_run_dir
 from ratingscope.sources.storage import exists, fingerprint, publish_or_reuse
 from ratingscope.sources.tables import read_table, table_path
-from ratingscope.sources.text_index import TextIndex, append_to_index, build_index, open_index
+from ratingscope.sources.text_index import TextIndex, append_to_index, build_index, in_buckets_of, open_index
 
 DEFAULT_QUERY = "green curry"
 DOCUMENT_COLUMNS = ["id", "business_name", "business_id", "review_id", "review_text"]
@@ -31,7 +31,7 @@ def store_review_documents(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 # Version of the stored document and index layout; part of the published location.
-INDEX_LAYOUT = 2
+INDEX_LAYOUT = 3
 
 
 def _published_index(spark: SparkSession, data_dir: str) -> str:
@@ -74,11 +74,10 @@ def search_requests(index: TextIndex, docs: DataFrame, requests: DataFrame) -> D
     NULL fuzziness means exact match, NULL top_k means 10 hits.
     """
     exp = _expansions(index, requests)
-    hits = S.scored_hits(exp, index.postings, index.n_docs, index.avgdl)
+    hits = S.scored_hits(exp, in_buckets_of(index.postings, exp, "term"), index.n_docs, index.avgdl)
     k_by = S.materialise(requests.select("request_id", F.coalesce("top_k", F.lit(S.DEFAULT_K)).alias("k")))
-    sizes = k_by.agg(F.max("k").alias("max_k"), F.count(F.lit(1)).alias("n")).first()
-    k_side = F.broadcast(k_by) if sizes["n"] <= S.BROADCAST_ROWS else k_by
-    ranked = S.materialise(S.rank_hits(hits, k_side, int(sizes["max_k"] or 0)))
+    most = k_by.agg(F.max("k")).first()[0] or 0
+    ranked = S.materialise(S.rank_hits(hits, S.broadcast_if_small(k_by), most))
     ids = ranked.select("id").distinct()
     biz = docs.select("id", "business_id").join(S.broadcast_if_small(ids), "id")
     return ranked.join(biz, "id").select("request_id", F.col("rank").cast("int"), "id", "business_id", "score")
@@ -87,13 +86,16 @@ def search_requests(index: TextIndex, docs: DataFrame, requests: DataFrame) -> D
 def _expansions(index: TextIndex, requests: DataFrame) -> DataFrame:
     terms = (S.request_terms(requests)
              .join(requests.select("request_id", F.coalesce("fuzziness", F.lit(0)).alias("f")), "request_id"))
-    return S.materialise(S.expansions(S.materialise(terms), index.vocabulary))
+    terms = S.materialise(terms)
+    probes = S.materialise(S.probe_variants(terms))
+    stored = in_buckets_of(index.variants, probes, "variant")
+    return S.materialise(S.expansions(terms, index.vocabulary, probes, stored))
 
 
 def hit_counts(index: TextIndex, requests: DataFrame) -> DataFrame:
     """(request_id, query_terms, hits): matching documents per request before any top-k cut."""
     exp = _expansions(index, requests)
-    matched = (S.postings_for(index.postings, exp).join(S.broadcast_if_small(exp.select("request_id", "term")), "term")
+    matched = (S.postings_for(in_buckets_of(index.postings, exp, "term"), exp).join(S.broadcast_if_small(exp.select("request_id", "term")), "term")
                .select("request_id", "id").distinct()
                .groupBy("request_id").agg(F.count(F.lit(1)).alias("hits")))
     base = requests.select("request_id", F.array_size(distinct_tokens("query_text")).cast("int").alias("query_terms"))
@@ -160,5 +162,5 @@ def run_text_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     older = docs.where(F.col("timestamp") < split)
     newer = docs.where(~(F.col("timestamp") < split) | F.col("timestamp").isNull())
     path = build_index(older, new_run_dir(spark, "review_index"))
-    append_to_index(newer, path)
+    append_to_index(newer, path, "newer")
     return open_index(spark, path).postings.select("term", "id", "tf")

@@ -1,111 +1,108 @@
-"""Stored word index: append-only segments plus a committed snapshot of vocabulary and statistics.
-
-Layout under the index folder, one folder per build or append run (`seg`):
-
-    postings/seg=<run>/     (term, id, tf, dl), each file sorted by term
-    lengths/seg=<run>/      (id, dl)
-    vocabulary/seg=<run>/   (term, df) over all committed segments, as of that run
-    stats/seg=<run>/        one row (N, avgdl, version, segments): the commit record
-
-A build writes the first segment; an append writes the postings and lengths of
-documents not yet indexed as a new segment, merges their document frequencies
-into a new vocabulary snapshot, and writes its stats row last. Readers take the
-stats row of the highest version and read only the segments it lists, so a
-half-written append is invisible and can simply be rerun. Nothing is ever
-rewritten or removed. Postings files sorted by term let a term filter skip
-Parquet row groups. One writer at a time is assumed.
+"""The stored word index of a set of documents: ordinary Parquet tables, partitioned by batch and by term.
+
+    postings/batch=<name>/bucket=<n>/   (term, id, tf, dl), sorted by term
+    variants/batch=<name>/bucket=<n>/   (variant, term): terms with up to two letters deleted
+    vocabulary/batch=<name>/            (term, df) within the batch
+    lengths/batch=<name>/               (id, dl)
+    stats/batch=<name>/                 one row (n, tokens)
+
+A bucket is a hash of the term, or of the variant, so a lookup reads only the folders
+of its terms. Very common terms fill several files of their bucket. Documents that
+arrive later are a new batch, and readers add up the batches' counts.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.operators import search as S
 from ratingscope.sources.storage import exists
 
+BUCKETS = 64
+SCHEMAS = {"postings": "term string, id long, tf long, dl long, batch string, bucket int",
+           "variants": "variant string, term string, batch string, bucket int",
+           "vocabulary": "term string, df long, batch string", "lengths": "id long, dl long, batch string",
+           "stats": "n long, tokens long, batch string"}
+
 
 @dataclass
 class TextIndex:
-    """A readable snapshot of a stored index."""
+    """The tables of an index; `postings` and `variants` have the column `bucket` they are partitioned by."""
 
-    postings: DataFrame  # term, id, tf, dl
-    lengths: DataFrame  # id, dl
-    vocabulary: DataFrame  # term, df
+    postings: DataFrame
+    variants: DataFrame
+    lengths: DataFrame
+    vocabulary: DataFrame
     n_docs: int
     avgdl: float
-    version: int
 
 
-def _run() -> str:
-    return "r" + uuid.uuid4().hex[:16]
+def bucket_of(word: str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
-def _commit(spark: SparkSession, path: str, run: str, n_docs: int, avgdl: float | None, version: int,
-            segments: list[str]) -> None:
-    stats = spark.createDataFrame([(n_docs, avgdl, version, segments)],
-                                  "N long, avgdl double, version int, segments array<string>")
-    stats.coalesce(1).write.mode("errorifexists").parquet(f"{path}/stats/seg={run}")
+def in_buckets_of(table: DataFrame, words: DataFrame, word: str) -> DataFrame:
+    """The rows of `table` in the folders where the `word`s of the stored table `words` belong."""
+    found = [r[0] for r in words.select(bucket_of(word)).distinct().collect()]  # at most BUCKETS
+    return table.where(F.col("bucket").isin(found))
 
 
-def build_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str = "review_text") -> str:
-    """Index `docs` from scratch into a new folder; returns the folder."""
-    spark = docs.sparkSession
-    if exists(spark, path):
-        raise FileExistsError(f"index folder {path} already exists")
-    run = _run()
-    S.postings(docs, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/postings/seg={run}")
-    S.lengths(docs, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/lengths/seg={run}")
-    seg_post = spark.read.parquet(f"{path}/postings/seg={run}")
-    S.vocabulary(seg_post).write.mode("errorifexists").parquet(f"{path}/vocabulary/seg={run}")
-    st = S.corpus_stats(spark.read.parquet(f"{path}/lengths/seg={run}")).first()
-    _commit(spark, path, run, int(st["N"]), st["avgdl"], 0, [run])
-    return path
+def _store(df: DataFrame, path: str, bucket_by: str | None = None) -> DataFrame:
+    """Write `df`, unless an interrupted run has already done so, and read it back."""
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+        if bucket_by:  # rebalancing splits large buckets over several files and keeps small ones whole
+            df = df.withColumn("bucket", bucket_of(bucket_by)).hint("rebalance", "bucket").sortWithinPartitions("bucket", bucket_by)
+            df.write.mode("append").partitionBy("bucket").parquet(path)
+        else:
+            df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _latest(spark: SparkSession, path: str):
-    stats = spark.read.parquet(f"{path}/stats")
-    return stats.orderBy(F.col("version").desc(), F.col("seg")).limit(1).first()
+def _write_batch(postings: DataFrame, path: str, batch: str) -> int:
+    """Store a batch of postings and all that follows from them; returns its number of documents."""
+    stored = _store(postings, f"{path}/postings/batch={batch}", "term")
+    lengths = _store(stored.select("id", "dl").distinct(), f"{path}/lengths/batch={batch}")
+    words = _store(S.vocabulary(stored), f"{path}/vocabulary/batch={batch}")
+    _store(S.deletion_variants(words), f"{path}/variants/batch={batch}", "variant")
+    counts = lengths.agg(F.count("*").alias("n"), F.coalesce(F.sum("dl"), F.lit(0)).alias("tokens"))
+    return _store(counts, f"{path}/stats/batch={batch}").first()["n"]
 
 
-def open_index(spark: SparkSession, path: str) -> TextIndex:
-    """The latest committed snapshot of the index at `path`."""
-    top = _latest(spark, path)
-    segments = list(top["segments"])
-    post = spark.read.parquet(f"{path}/postings").where(F.col("seg").isin(segments)).drop("seg")
-    lens = spark.read.parquet(f"{path}/lengths").where(F.col("seg").isin(segments)).drop("seg")
-    vocab = spark.read.parquet(f"{path}/vocabulary").where(F.col("seg") == top["seg"]).drop("seg")
-    avgdl = float(top["avgdl"]) if top["avgdl"] is not None else 0.0
-    return TextIndex(post, lens, vocab, int(top["N"]), avgdl, int(top["version"]))
+def build_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str = "review_text", batch: str = "first") -> str:
+    """Index `docs` into a new folder; returns the folder."""
+    if exists(docs.sparkSession, f"{path}/stats"):
+        raise FileExistsError(f"there is an index at {path} already")
+    _write_batch(S.postings(docs, id_col, text_col), path, batch)
+    return path
 
 
-def append_to_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str = "review_text") -> int:
-    """Index the documents of `docs` that the index does not hold yet; returns how many were added.
+def append_to_index(docs: DataFrame, path: str, batch: str, id_col: str = "id", text_col: str = "review_text") -> int:
+    """Add the documents of `docs` that no other batch holds as batch `batch`; returns how many the batch has.
 
-    Rerunning with the same documents adds nothing.
+    A batch that is complete stays as it is, so running it again changes nothing.
     """
-    spark = docs.sparkSession
-    top = _latest(spark, path)
-    current = open_index(spark, path)
-    fresh = docs.join(current.lengths.select(F.col("id").alias(id_col)), id_col, "left_anti")
-    run = _run()
-    S.lengths(fresh, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/lengths/seg={run}")
-    seg_lens = spark.read.parquet(f"{path}/lengths/seg={run}")
-    seg_stats = seg_lens.agg(F.count(F.lit(1)).alias("n"), F.sum("dl").alias("total")).first()
-    added = int(seg_stats["n"])
-    if added == 0:
-        return 0
-    S.postings(fresh, id_col, text_col).write.mode("errorifexists").parquet(f"{path}/postings/seg={run}")
-    delta = S.vocabulary(spark.read.parquet(f"{path}/postings/seg={run}"))
-    merged = (current.vocabulary.withColumnRenamed("df", "_old")
-              .join(delta.withColumnRenamed("df", "_new"), "term", "full")
-              .select("term", (F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("df")))
-    merged.write.mode("errorifexists").parquet(f"{path}/vocabulary/seg={run}")
-    n_all = current.n_docs + added
-    held = current.lengths.agg(F.sum("dl")).first()[0] or 0  # whole numbers, so that appends add no rounding
-    total = held + seg_stats["total"]
-    _commit(spark, path, run, n_all, total / n_all, current.version + 1, list(top["segments"]) + [run])
-    return added
+    known = _table(docs.sparkSession, path, "lengths").where(F.col("batch") != batch).select(F.col("id").alias(id_col))
+    return _write_batch(S.postings(docs.join(known, id_col, "left_anti"), id_col, text_col), path, batch)
+
+
+def copy_without(spark: SparkSession, path: str, ids: DataFrame, new_path: str) -> str:
+    """A new index without the documents `ids` (column id); all counts are those of the remaining documents."""
+    left = open_index(spark, path).postings.drop("bucket").join(ids, "id", "left_anti")
+    _write_batch(left, new_path, "first")
+    return new_path
+
+
+def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{path}/{name}")
+
+
+def open_index(spark: SparkSession, path: str) -> TextIndex:
+    """The index at `path` with all its batches."""
+    stats = _table(spark, path, "stats").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")).first()
+    vocabulary = _table(spark, path, "vocabulary").groupBy("term").agg(F.sum("df").alias("df"))
+    return TextIndex(_table(spark, path, "postings").drop("batch"), _table(spark, path, "variants").drop("batch"),
+                     _table(spark, path, "lengths").drop("batch"), vocabulary, stats["n"] or 0,
+                     stats["tokens"] / stats["n"] if stats["n"] else 0.0)

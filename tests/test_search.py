@@ -45,8 +45,8 @@ def test_append_is_idempotent_and_equals_full_build(spark, tmp_path):
     docs = spark.createDataFrame(rows, "id long, review_text string")
     full = open_index(spark, build_index(docs, str(tmp_path / "full")))
     path = build_index(docs.where("id < 2"), str(tmp_path / "inc"))
-    assert append_to_index(docs, path) == 2
-    assert append_to_index(docs, path) == 0
+    assert append_to_index(docs, path, "later") == 2
+    assert append_to_index(docs, path, "later") == 2
     inc = open_index(spark, path)
     for a, b in [(full.postings, inc.postings), (full.vocabulary, inc.vocabulary), (full.lengths, inc.lengths)]:
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
@@ -67,7 +67,7 @@ def test_published_index_follows_its_inputs(spark, data_root, tmp_path):
     copy = tmp_path / "feeds"
     copy.mkdir()
     for t in ["business", "review"]:
-        shutil.copy(f"{src}/{t}.parquet", copy / f"{t}.parquet")
+        shutil.copyfile(f"{src}/{t}.parquet", copy / f"{t}.parquet")
     first = search.review_index(spark, str(copy))
     assert search.review_index(spark, str(copy)) == first
     before = fingerprint(spark, [str(copy / "review.parquet")])
@@ -90,3 +90,58 @@ def test_dense_ids_split_equal_rows_and_stay_gap_free(spark):
     assert [(k, v) for _, k, v in got] == sorted(rows)
     per_part = out.where("key = 'k'").groupBy(F.spark_partition_id()).count().collect()
     assert len(per_part) > 1
+
+
+def test_scores_of_three_documents_worked_by_hand(spark, tmp_path):
+    # Lengths 2, 1 and 3, so the mean is 2. "curry" is in two of three documents: ln(1 + 1.5 / 2.5) = 0.470004.
+    # Document 0: 0.470004 * 1 * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 2 / 2)) = 0.470004
+    # Document 2: 0.470004 * 2 * 2.2 / (2 + 1.2 * (0.25 + 0.75 * 3 / 2)) = 0.566580
+    # Within one edit, "currx" is in document 1 too. Its weight is halved, and all use the larger count of documents.
+    # Document 1: 0.470004 * 1 * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 1 / 2)) / 2 = 0.295431
+    docs = spark.createDataFrame([(0, "Green curry", "a"), (1, "currx", "b"), (2, "curry, curry rice", None)],
+                                 "id long, review_text string, business_id string")
+    index = open_index(spark, build_index(docs, str(tmp_path / "index")))
+
+    def hits(fuzziness):
+        return [(r.id, r.score) for r in search.search_requests(index, docs, S.query_frame(spark, "Curry!", fuzziness)).orderBy("rank").collect()]
+
+    assert hits(0) == [(2, 0.566580), (0, 0.470004)]
+    assert hits(1) == [(2, 0.566580), (0, 0.470004), (1, 0.295431)]
+
+
+def test_terms_found_by_variants_are_those_within_the_edits(spark, tmp_path):
+    import random
+    dice = random.Random(4)  # made-up words of few letters, some too long to have variants
+    words = sorted({"".join(dice.choice("ab\u00e9") for _ in range(dice.choice([1, 2, 3, 4, 5, 6]))) for _ in range(150)}
+                   | {"a" * n for n in range(27, 36)})
+    docs = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "id long, review_text string")
+    index = open_index(spark, build_index(docs, str(tmp_path / "index")))
+    asked = dice.sample(words, 12) + ["a" * 30, "a" * 31, "b" * 40, "x"]
+    requests = spark.createDataFrame([(i, w, i % 4, 5) for i, w in enumerate(asked)],
+                                     "request_id long, query_text string, fuzziness int, top_k int")
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    want = set()
+    for i, q in enumerate(asked):
+        near = sorted((d, w) for w in words if (d := distance(q, w)) <= i % 4)
+        want |= {(i, w, d) for d, w in near[:S.MAX_EXPANSIONS]}
+    assert {(r.request_id, r.term, r.d) for r in search._expansions(index, requests).collect()} == want
+
+
+def test_a_search_reads_only_the_folders_of_its_terms(spark, data_root):
+    from ratingscope.sources.text_index import in_buckets_of
+    _, path = search.review_index(spark, f"{data_root}/sf0.001")
+    index, terms = open_index(spark, path), spark.createDataFrame([("green",), ("curry",)], "term string")
+    found = in_buckets_of(index.postings, terms, "term")
+    assert len({f.split("bucket=")[1].split("/")[0] for f in found.inputFiles()}) > 2  # all folders, before the filter
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan
+    assert found.select(F.input_file_name()).distinct().count() <= 2
+    assert found.join(terms, "term").count() == index.postings.join(terms, "term").count()

@@ -18,10 +18,7 @@ from ratingscope.operators.canonical import (
 )
 from ratingscope.operators.experience import good_experience_by_year, rank_by_score, year_scores
 from ratingscope.operators.ranking import top_n_per_group
-
-
-# Largest per-category table that is broadcast; beyond it a shuffle join is used.
-BROADCAST_ROWS = 1_000_000
+from ratingscope.session import cut_lineage
 
 
 def known_keys(df: DataFrame, key: str) -> DataFrame:
@@ -213,10 +210,9 @@ def personalized_trending(vector: DataFrame, pairs: DataFrame, scores: DataFrame
     in_cat = pairs.join(scores.select("business_id", "score"), "business_id", "left").withColumn(
         "score", F.coalesce("score", F.lit(0)).cast("long"))
     best = rank_by_score(in_cat, ["category"], n)
-    # n rows per category: broadcast after counting, so a category that is the top one of
-    # many users does not pull all those users into one join task.
-    best_side = F.broadcast(best) if best.count() <= BROADCAST_ROWS else best
-    return top_cat.join(best_side, "category").select("user_id", "category", "rank", "business_id", "score")
+    # n rows per category are stored by themselves. Spark then sees their size and broadcasts them, or splits
+    # the users of a category that is the top one of many.
+    return top_cat.join(cut_lineage(best), "category").select("user_id", "category", "rank", "business_id", "score")
 
 
 def first_located_records(business: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ Text features are hashed term frequencies weighted by IDF over our own tokens
 review and, where a business-level answer is wanted, averaged per business in
 log-odds, so no business's texts are ever gathered into one row.
 
-Held-out rows are chosen by a hash of their id (one in `HELD_OUT_BUCKETS`), so
-the split is reproducible and independent of how ids are spelled.
+Held-out rows are those whose id begins with one of the letters A to P. Ids are
+random, so this is a quarter of them, and it stays the same when rows arrive. The
+prepared rows are stored once, as fitting reads them many times.
 """
 
 from __future__ import annotations
@@ -27,16 +28,14 @@ from ratingscope.functions.predicates import is_rfn
 from ratingscope.functions.text import tokens
 from ratingscope.operators.canonical import business_profile, review_dedup
 from ratingscope.operators.ids import assign_dense_ids
+from ratingscope.session import cut_lineage
 
-# One id in this many is held out for testing, chosen by a hash of the id.
-HELD_OUT_BUCKETS = 5
 HASH_FEATURES = 1 << 16
 
 
 def held_out(id_col: str) -> Column:
-    """True for the held-out ids: a fixed fifth of all ids, by hash."""
-    bucket = F.pmod(F.xxhash64(F.lit("held-out"), F.col(id_col)), F.lit(HELD_OUT_BUCKETS))
-    return F.coalesce(bucket == 0, F.lit(False))
+    """True for ids that begin with one of A to P (uppercase), which are kept for testing."""
+    return F.coalesce(F.col(id_col).rlike("^[A-P]"), F.lit(False))
 
 
 def _text_pipeline(final) -> Pipeline:
@@ -56,7 +55,7 @@ class Fitted:
 def rfn_classifier(business: DataFrame, review: DataFrame, reg: float = 0.01) -> Fitted:
     """Learn is_rfn from review texts; p_rfn for every business with a non-blank review text."""
     prof = business_profile(business).select("business_id", is_rfn("categories").alias("is_rfn"))
-    docs = (review.where(F.col("text").rlike(r"(?U)\S")).select("business_id", tokens("text").alias("words"))
+    docs = cut_lineage(review.where(F.col("text").rlike(r"(?U)\S")).select("business_id", tokens("text").alias("words"))
             .join(prof, "business_id")
             .select("business_id", "words", "is_rfn", F.col("is_rfn").cast("double").alias("label"),
                     held_out("business_id").alias("in_test")))
@@ -74,7 +73,7 @@ def rfn_classifier(business: DataFrame, review: DataFrame, reg: float = 0.01) ->
 
 def star_predictor(review: DataFrame, reg: float = 0.3) -> Fitted:
     """Learn stars from review text over the current (deduplicated) reviews; predictions clipped to 1..5."""
-    rows = (review_dedup(review).where(F.col("stars").isNotNull() & ~F.isnan("stars"))
+    rows = cut_lineage(review_dedup(review).where(F.col("stars").isNotNull() & ~F.isnan("stars"))
             .select("review_id", "stars", tokens("text").alias("words"), held_out("review_id").alias("in_test"))
             .where(F.array_size("words") > 0))
     train = rows.where(~F.col("in_test")).withColumn("label", F.col("stars"))

@@ -21,11 +21,12 @@ def test_star_predictor_beats_mean(spark, data_root):
     assert 1.0 <= bounds[0] <= bounds[1] <= 5.0
 
 
-def test_held_out_split_is_stable_and_partial(spark, data_root):
-    ids = read_table(spark, f"{data_root}/sf0.01", "review").select("review_id").where("review_id IS NOT NULL")
-    a = ids.select(M.held_out("review_id").alias("t")).groupBy("t").count().collect()
-    share = {r.t: r["count"] for r in a}
-    assert 0.1 < share[True] / (share[True] + share[False]) < 0.3
+def test_ids_from_a_to_p_are_held_out(spark, data_root):
+    ids = spark.createDataFrame([("Ab",), ("P-",), ("Q1",), ("ab",), ("_A",), ("",), (None,)], "id string")
+    assert [r[0] for r in ids.select(M.held_out("id")).collect()] == [True, True] + [False] * 5
+    fitted = M.star_predictor(read_table(spark, f"{data_root}/sf0.001", "review"))
+    marks = {(r.review_id[0] in "ABCDEFGHIJKLMNOP", r.in_test) for r in fitted.scores.where("review_id != ''").collect()}
+    assert marks == {(True, True), (False, False)}
 
 
 def test_als_recommends_known_pairs(spark, data_root):

@@ -16,8 +16,8 @@ from ratingscope.operators.features import business_features, user_features
 from ratingscope.operators.nesting import business_dataset, user_dataset
 from ratingscope.schemas import BUSINESS_COORDINATES, BUSINESS_DATASET, BUSINESS_FEATURES, USER_DATASET, USER_FEATURES
 from ratingscope.session import new_run_dir
-from ratingscope.sources.column_groups import join_column_groups, read_column_group, write_column_group
-from ratingscope.sources.tables import read_table
+from ratingscope.sources.column_groups import join_column_groups, read_column_group, write_bucketed_group, write_column_group
+from ratingscope.sources.tables import read_feeds, read_table
 
 
 def build_business_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -106,3 +106,20 @@ def run_user_client_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both user column groups, then serve them joined as the 7-column client view."""
     ds = build_user_dataset(spark, data_dir)
     return user_client(spark, ds, build_user_features(spark, ds))
+
+
+def bucketed_business_view(spark: SparkSession, data_dir: str, buckets: int = 32) -> DataFrame:
+    """The business view from column groups stored in buckets by business, so that its join moves no nested lists."""
+    root = new_run_dir(spark, "business_buckets")
+    suffix = root.rsplit("-", 1)[1]
+    feeds = read_feeds(spark, data_dir, "business", "review", "tip", "checkin")
+    dataset = write_bucketed_group(business_dataset(*feeds.values()), f"business_dataset_{suffix}", f"{root}/dataset",
+                                   "business_id", buckets)
+    features = write_bucketed_group(business_features(spark.table(dataset)), f"business_features_{suffix}", f"{root}/features",
+                                    "business_id", buckets)
+    return join_column_groups([spark.table(dataset), spark.table(features)], "business_id")
+
+
+def run_business_view_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13-column business view, joined bucket by bucket."""
+    return bucketed_business_view(spark, data_dir)

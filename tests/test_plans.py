@@ -68,3 +68,18 @@ def test_search_pushes_terms_into_postings_scan(spark, data_root):
     exp = P._expansions(ix, S.query_frame(spark, "green curry", 1, 10))
     plan = plan_text(S.scored_hits(exp, ix.postings, ix.n_docs, ix.avgdl))
     assert "PushedFilters: [In(term" in plan or "PushedFilters: [IsNotNull(term), In(term" in plan
+
+
+def test_bucketed_groups_join_without_an_exchange(spark, data_root):
+    from ratingscope.plans.statements import statement
+    from tests.helpers import assert_same_rows, duck_rows
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        data_dir = f"{data_root}/sf0.001"
+        view = datasets.bucketed_business_view(spark, data_dir, buckets=4)
+        plan = plan_text(view)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert_same_rows(view, duck_rows(data_dir, statement("business_client_view")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

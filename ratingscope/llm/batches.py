@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 18
 
@@ -29,3 +30,11 @@ def chunks(batches: Iterable[pa.RecordBatch], name: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added while a column of `df` has it (names ignore case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

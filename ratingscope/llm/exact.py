@@ -13,6 +13,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ratingscope.llm.batches import free_name
+
 COMMON_SPACE, RARE_SPACE = " \n", "\t\r\x0b\f"
 HEAD_CHARS = 32
 HOT_ROWS = 1000
@@ -73,5 +75,5 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", into: str = "copy")
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row of each group of equal texts, with all its columns."""
-    marked = mark_copies(docs, id_column, "_copy")
-    return marked.where("_copy.kept").drop("_copy")
+    name = free_name(docs, "copy")
+    return mark_copies(docs, id_column, name).where(F.col(name)["kept"]).drop(name)

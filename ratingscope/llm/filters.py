@@ -43,3 +43,16 @@ def filter_table(hashes: DataFrame) -> np.ndarray:
     rows = filter_rows(hashes, len(table)).toArrow()
     table[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return table
+
+
+def mark_passing(rows: DataFrame, hashed: Column, hashes: DataFrame, into: str) -> DataFrame:
+    """`rows` with a column `into`: whether `hashed` is in the stored column `hash` of `hashes`; false for most others.
+
+    The filter is broadcast, so the rows aren't shuffled.
+    """
+    words = filter_words(hashes.count())
+    cells_of = F.broadcast(filter_rows(hashes, words).toDF(f"{into}_word", f"{into}_bits"))
+    named = rows.withColumn(into, hashed)
+    passes = F.col(f"{into}_bits").bitwiseAND(bits_of(into)) == bits_of(into)
+    return (named.join(cells_of, word_of(into, words) == F.col(f"{into}_word"), "left")
+            .withColumn(into, F.coalesce(passes, F.lit(False))).drop(f"{into}_word", f"{into}_bits"))

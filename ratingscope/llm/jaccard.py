@@ -26,8 +26,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ratingscope.llm.batches import chunks, text_column
+from ratingscope.llm.batches import chunks, free_name, text_column
 from ratingscope.llm.components import connected_components
+from ratingscope.llm.filters import mark_passing
 from ratingscope.llm.words import find_words, mix, shingle_sets
 from ratingscope.session import cut_lineage
 
@@ -35,7 +36,6 @@ WIDTH = 5
 PERCENT = 80
 CELLS = 1 << 20      # size of the frequency table that every task gets, in bytes
 FREQUENT = 8         # shingles of fewer prefixes than this all count as seldom
-WORDS = 1 << 17      # 64-bit words of the table that says which documents take part, 1 MB
 CROWD = 30           # a shingle with more open documents pairs them by their differences to a leading one
 SEEN_SETS = 1 << 20  # digests that a task remembers to pass over repeated sets
 
@@ -114,29 +114,6 @@ def frequency_table(shingles: DataFrame) -> np.ndarray:
     return table
 
 
-def presence_table(ids: DataFrame) -> np.ndarray:
-    """One bit for each hash of an id, in a table of fixed size: false for most ids that aren't there."""
-    cell = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS))
-    words = (ids.groupBy(F.floor(cell / 64).cast("int").alias("word"))
-             .agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(xxhash64(id), {64 * WORDS}) % 64 as int)))").alias("bits"))
-             .toArrow())
-    table = np.zeros(WORDS, np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
-
-
-def maybe_present(table) -> object:
-    """A function that keeps the rows (cell, ...) whose bit is set, without the cell."""
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell = batch.column("cell").to_numpy()
-            set_bits = (table.value[cell >> 6] >> (cell & 63)) & 1
-            yield batch.filter(pa.array(set_bits == 1)).select(["id", "text"])
-
-    return keep
-
-
 def prefix_rows(table) -> object:
     """A function from documents to their prefixes: one row per shingle with the k that its place asks for."""
 
@@ -209,24 +186,23 @@ def difference_rows(table) -> object:
     return rows
 
 
-def _texts_near(ids: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
-    """The texts of `ids`, and a few others, without a shuffle."""
-    taking_part = ids.sparkSession.sparkContext.broadcast(presence_table(ids))
-    cell = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS)).alias("cell")
-    return texts.select(cell, "id", "text").mapInArrow(maybe_present(taking_part), f"id {id_type}, text string")
+def _texts_near(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the stored `ids`, and a few others, without a shuffle."""
+    hashes = ids.select(F.xxhash64("id").alias("hash"))
+    return mark_passing(texts.select("id", "text"), F.xxhash64("id"), hashes, "near").where("near").select("id", "text")
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The stored `pairs` (a, b, ...) with text_a and text_b. Only their own texts go through the joins."""
     ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    near = _texts_near(ends, texts, id_type)
+    near = _texts_near(ends, texts)
     a, b = (near.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return pairs.join(a, "a").join(b, "b")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
     """The pairs (a, b) of ids that are similar enough."""
-    both = _with_texts(cut_lineage(pairs.select("a", "b")), texts, id_type)
+    both = _with_texts(cut_lineage(pairs.select("a", "b")), texts)
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare_pairs, f"a {id_type}, b {id_type}")
 
 
@@ -251,9 +227,9 @@ def _crowd_pairs(crowded: DataFrame, links: DataFrame, texts: DataFrame,
     """
     members = cut_lineage(crowded.join(_leaders(crowded), "shingle").where("id != leader")
                           .select(F.col("leader").alias("a"), F.col("id").alias("b"), "label").distinct())
-    near = _texts_near(members.select(F.col("b").alias("id")), texts, id_type)
+    near = _texts_near(members.select(F.col("b").alias("id")), texts)
     table = texts.sparkSession.sparkContext.broadcast(frequency_table(near.mapInArrow(all_shingles, "shingle long")))
-    rows = cut_lineage(_with_texts(members, texts, id_type).select("a", "b", "label", "text_a", "text_b").mapInArrow(
+    rows = cut_lineage(_with_texts(members, texts).select("a", "b", "label", "text_a", "text_b").mapInArrow(
         difference_rows(table),
         f"leader {id_type}, id {id_type}, label {id_type}, shingle long, size int, gap int, place int"))
     links = links.unionByName(rows.where("place = 0").select(F.col("leader").alias("a"), F.col("id").alias("b")))
@@ -334,5 +310,6 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 def drop_similar(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One document of each component (that with the smallest id), and every row without an id."""
     found = similar_documents(docs, id_column)
-    dropped = found.where("id != component").select(F.col("id").alias("_id")).distinct()
-    return docs.join(dropped, F.col(f"`{id_column}`") == F.col("_id"), "left_anti")
+    name = free_name(docs, "dropped")
+    dropped = found.where("id != component").select(F.col("id").alias(name)).distinct()
+    return docs.join(dropped, F.col(f"`{id_column}`") == F.col(name), "left_anti")

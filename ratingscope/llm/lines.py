@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ratingscope.llm.batches import chunks, text_column
-from ratingscope.llm.filters import bits_of, cells, filter_rows, filter_table, filter_words, word_of
+from ratingscope.llm.filters import cells, filter_table, mark_passing
 from ratingscope.llm.words import IS_SPACE, LOWER, range_hashes, text_bytes
 from ratingscope.session import cut_lineage
 
@@ -142,13 +142,10 @@ def drop_common_lines(docs: DataFrame, id_column: str = "doc_id", least_chars: i
     texts = rows.select(F.col(key).alias("id"), version.alias("version"), F.col(text).alias("text"))
     drops = cut_lineage(_lines_to_drop(texts.where("text is not null"), id_type, least_chars, least_docs))
 
-    # A filter of the texts concerned, as a table of bounded size, keeps all others out of the join.
-    words = filter_words(drops.count())
-    concerned = F.broadcast(filter_rows(drops.select(F.xxhash64("id", "version").alias("hash")), words))
-    marked = (rows.withColumn("version", version).withColumn("hash", F.xxhash64(key, "version"))
-              .withColumn("cell", word_of("hash", words)).join(concerned, F.col("cell") == F.col("word"), "left"))
-    passes = F.coalesce(F.col("bits").bitwiseAND(bits_of("hash")) == bits_of("hash"), F.lit(False))
-    changed = marked.where(passes).select(*rows.columns, "version").join(
+    # Only texts that a filter of those concerned lets pass go through the join.
+    marked = mark_passing(rows.withColumn("version", version), F.xxhash64(key, "version"),
+                          drops.select(F.xxhash64("id", "version").alias("hash")), "passes")
+    changed = marked.where("passes").select(*rows.columns, "version").join(
         drops.withColumnRenamed("version", "of"), F.col(key).eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +158,7 @@ def drop_common_lines(docs: DataFrame, id_column: str = "doc_id", least_chars: i
             yield pa.RecordBatch.from_arrays([*columns, *[pa.array(f, pa.int64()) for f in found]], schema.names)
 
     breaks = F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
-    same = marked.where(~passes).select(*rows.columns, (F.coalesce(breaks, F.lit(0)) + 1).cast("long").alias("lines"),
+    same = marked.where("not passes").select(*rows.columns, (F.coalesce(breaks, F.lit(0)) + 1).cast("long").alias("lines"),
                                         F.lit(0).cast("long").alias("dropped"))
     own, schema = rows.columns, same.schema
     done = changed.select(*rows.columns, "places").mapInArrow(rewrite, schema).unionByName(same)

@@ -15,7 +15,7 @@ from ratingscope.llm.words import sequence_hashes
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Endings that stand with their apostrophe as a word of their own, in the order in which they are tried.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-MOST_WORDS = 800_000
+MOST_WORDS = 500_000
 
 
 def runs_of(pattern: str, text: str) -> Iterable[tuple[int, int]]:
@@ -111,16 +111,20 @@ class WordCache:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}  # of a word's hash in the two lists below
+        # Sorted hashes of the known words, and each one's place in the lists below. Arrays take a
+        # fraction of a dictionary's memory and give it back when they are replaced.
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.first, self.length, self.values = _Growing(np.int64), _Growing(np.int64), _Growing(np.uint32)
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         found = list(self.encode_new(words))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.first.extend(self.values.used + np.cumsum(lengths) - lengths)
         self.length.extend(lengths)
         self.values.extend(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
-        self.place.update(zip(keys, range(len(self.place), len(self.place) + len(keys))))
+        at, known = np.searchsorted(self.keys, keys), len(self.keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.places = np.insert(self.places, at, np.arange(known, known + len(keys)))
 
     def _segments(self, texts: list[str]) -> tuple[list[str], np.ndarray, dict[int, int]]:
         """Prepared parts of the texts, the first part of each text, and the parts that are special strings."""
@@ -140,7 +144,7 @@ class WordCache:
         return parts, np.array(first), fixed
 
     def encode(self, texts: list[str]) -> Encoded:
-        if len(self.place) > MOST_WORDS:
+        if len(self.keys) > MOST_WORDS:
             self._forget()
         parts, part_of, fixed = self._segments(texts)
         text = "".join(parts)
@@ -156,11 +160,10 @@ class WordCache:
             starts, ends = starts[solid], ends[solid]
         hashes, at, back = np.unique(sequence_hashes(codes.astype(np.uint64), starts, ends),
                                      return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [n for n, key in enumerate(keys) if key not in self.place]
-        if new:
-            self._learn([keys[n] for n in new], [text[starts[at[n]]:ends[at[n]]] for n in new])
-        place = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[back]
+        new = np.flatnonzero(~np.isin(hashes, self.keys, assume_unique=True))
+        if len(new):
+            self._learn(hashes[new], [text[starts[n]:ends[n]] for n in at[new]])
+        place = self.places[np.searchsorted(self.keys, hashes)][back]
         lengths = self.length.data[place]
         total = np.concatenate([[0], np.cumsum(lengths)])
         values = self.values.data[np.arange(total[-1]) + np.repeat(self.first.data[place] - total[:-1], lengths)]

@@ -9,16 +9,18 @@ small groups. A document is rejected when it lies far outside the usual range of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-from ratingscope.llm.batches import chunks, text_column
+from ratingscope.llm.batches import chunks, free_name, text_column
 from ratingscope.llm.words import IS_SPACE, Words, find_words, mix, range_hashes, text_bytes, window_hashes
 from ratingscope.session import cut_lineage
 
+BUCKET_GROWTH = 1.01
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 # Measure: (counted, per, smallest spread taken for usual, counts beyond the limit that are always allowed)
@@ -80,14 +82,6 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """`name`, with underscores added while a column of `df` has it (names ignore case)."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def with_counts(docs: DataFrame, into: str, keep_text: bool = True) -> DataFrame:
     """`docs` with a struct column `into` of its text's counts; `keep_text=False` drops the text."""
     schema = T.StructType([f for f in docs.schema.fields if keep_text or f.name != "text"]
@@ -112,6 +106,10 @@ def base_failed(counts: Column, min_words: int = 10, max_repeat_percent: int = 2
 def usual_ranges(counted: DataFrame, counts: str, min_group: int = 200) -> DataFrame:
     """Quartiles of every measure per language and source, from mergeable quantile sketches.
 
+    A sketch counts values in buckets whose bounds grow by `BUCKET_GROWTH`, and each
+    bucket keeps its smallest value. Counts just add up, so the quartiles don't
+    depend on the order of rows, and running again gives the same verdicts.
+
     The quartiles of a group of fewer than `min_group` documents are blended with
     those of its language, and a small language's with those of all documents. Their
     own weight grows evenly with the count, up to 1 at `min_group`, so no size makes the
@@ -119,29 +117,32 @@ def usual_ranges(counted: DataFrame, counts: str, min_group: int = 200) -> DataF
     and `<measure>_low` and `<measure>_high` (the first and third quartile).
     """
     m = F.col(counts)
-    counting = F.when(~base_failed(m), True)
-    rates = {name: F.when(counting, m[part] / F.greatest(m[whole], F.lit(1)))
-             for name, (part, whole, _, _) in RATES.items()}
-    groups = cut_lineage(counted.groupBy("lang", "source").agg(
-        F.count(counting).alias("n"), *[F.kll_sketch_agg_double(r).alias(name) for name, r in rates.items()]))
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATES]]
-    langs, overall = groups.groupBy("lang").agg(*merged), groups.agg(*merged)
-    joined = (groups.alias("g").join(langs.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-              .join(F.broadcast(overall.alias("o"))))  # one row
-
-    def quartile(name: str, q: float) -> Column:
-        overall, lang, group = [
-            F.kll_sketch_get_quantile_double(F.when(F.col(f"{level}.n") > 0, F.col(f"{level}.{name}")), F.lit(q))
-            for level in "olg"]
-
-        def blend(own: Column, n: Column, wider: Column) -> Column:
-            weight = F.least(n / min_group, F.lit(1.0))
-            return F.coalesce(weight * own + (1 - weight) * wider, wider)
-
-        return blend(group, F.col("g.n"), blend(lang, F.col("l.n"), overall))
-
-    return joined.select("g.lang", "g.source",
-                         *[quartile(n, q).alias(f"{n}_{end}") for n in RATES for end, q in (("low", 0.25), ("high", 0.75))])
+    rates = [F.struct(F.lit(name).alias("measure"), (m[part] / F.greatest(m[whole], F.lit(1))).alias("value"))
+             for name, (part, whole, _, _) in RATES.items()]
+    bucket = F.when(F.col("value") > 0, F.floor(F.log("value") / math.log(BUCKET_GROWTH)))  # null for 0, which comes first
+    sketches = cut_lineage(counted.where(~base_failed(m)).select("lang", "source", F.inline(F.array(*rates)))
+                           .groupBy("lang", "source", "measure", bucket.alias("bucket"))
+                           .agg(F.count("*").alias("n"), F.min("value").alias("value")))
+
+    def quartiles(*level: str) -> DataFrame:
+        own = Window.partitionBy(*level, "measure")
+        merged = sketches.groupBy(*level, "measure", "bucket").agg(F.sum("n").alias("n"), F.min("value").alias("value"))
+        placed = merged.select(*level, "measure", "value", F.sum("n").over(own.orderBy("bucket")).alias("up_to"),
+                               F.sum("n").over(own).alias("n"))
+        return placed.groupBy(*level).agg(F.max("n").alias("n"), *[
+            F.min(F.when((F.col("measure") == name) & (F.col("up_to") >= q * F.col("n")), F.col("value"))).alias(f"{name}_{end}")
+            for name in RATES for end, q in (("low", 0.25), ("high", 0.75))])
+
+    joined = (quartiles("lang", "source").alias("g").join(quartiles("lang").alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
+              .join(F.broadcast(quartiles().alias("o"))))  # one row
+
+    def blend(own: Column, n: Column, wider: Column) -> Column:
+        weight = F.least(n / min_group, F.lit(1.0))
+        return weight * own + (1 - weight) * wider
+
+    return joined.select("g.lang", "g.source", *[
+        blend(F.col(f"g.{c}"), F.col("g.n"), blend(F.col(f"l.{c}"), F.col("l.n"), F.col(f"o.{c}"))).alias(c)
+        for name in RATES for c in (f"{name}_low", f"{name}_high")])
 
 
 def judge(docs: DataFrame, keep_text: bool = True, reach: float = 3.0, min_group: int = 200) -> tuple[DataFrame, str]:
@@ -167,8 +168,8 @@ def judge(docs: DataFrame, keep_text: bool = True, reach: float = 3.0, min_group
         if name == "word_length":
             bad = bad | (m[part] < (low - spread) * m[whole] - allowed)
     failed = base_failed(m)
-    verdict = F.struct(*[m[c].alias(c) for c in COUNTS], failed.alias("base_failed"),
-                       (~failed & ~F.coalesce(bad, F.lit(False))).alias("kept"))
+    verdict = F.struct(*[m[c].alias(c) for c in COUNTS if c != "n_lines"], failed.alias("base_failed"),
+                       (~failed & ~F.coalesce(bad, F.lit(False))).alias("kept"), m["n_lines"].alias("n_lines"))
     on = F.col("d.lang").eqNullSafe(F.col("u.lang")) & F.col("d.source").eqNullSafe(F.col("u.source"))
     rest = [F.col(f"d.`{c}`") for c in counted.columns if c != counts]
     return counted.alias("d").join(limits.alias("u"), on, "left").select(*rest, verdict.alias(counts)), counts

@@ -82,8 +82,12 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", least_words: int =
     its chunks, and null stays null. Rows alike in id and text are cut alike; rows without an id
     come last. `cut` names a column to add with the number of words cut.
     """
-    version = F.xxhash64("text")
-    texts = docs.select(F.col(f"`{id_column}`").alias("id"), version.alias("version"), "text")
+    # Inside, columns go by their places, so that any names will do.
+    names = [*docs.columns, *([cut] if cut else [])]
+    rows = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    key, text = (f"c{docs.columns.index(c)}" for c in (id_column, "text"))
+    version = F.xxhash64(text)
+    texts = rows.select(F.col(key).alias("id"), version.alias("version"), F.col(text).alias("text"))
     id_type = dict(texts.dtypes)["id"]
     spans = texts.where("text is not null").mapInArrow(
         find_spans, f"id {id_type}, version long, start int, stop int, digest long")
@@ -91,19 +95,19 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", least_words: int =
     firsts = (spans.groupBy("digest").agg(F.min(place).alias("one"), F.max(place).alias("other"))
               .where("one != other").select("digest", "one"))
     repeats = (spans.join(firsts, "digest").where(place != F.col("one"))
-               .groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
-    joined = docs.join(repeats, F.col(f"`{id_column}`").eqNullSafe(F.col("id")) & (version == F.col("version")), "left")
-    own = docs.columns
-    out = docs.schema if cut is None else docs.select("*", F.lit(0).cast("long").alias(cut)).schema
+               .groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    joined = rows.join(repeats, F.col(key).eqNullSafe(F.col("id")) & (version == F.col("version")), "left")
+    own = rows.columns
+    out = rows.schema if cut is None else rows.select("*", F.lit(0).cast("long").alias("cut")).schema
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            texts, spans = part.column("text").to_pylist(), part.column("_spans").to_pylist()
-            words = find_words(text_column(part)) if any(spans) else None
+        for part in chunks(batches, text):
+            texts, spans = part.column(text).to_pylist(), part.column("spans").to_pylist()
+            words = find_words(text_column(part, text)) if any(spans) else None
             done = [cut_text(t, words, d, s, least_words) if s else (t, 0) for d, (t, s) in enumerate(zip(texts, spans))]
-            columns = [pa.array([t for t, _ in done], part.schema.field("text").type) if c == "text" else part.column(c)
+            columns = [pa.array([t for t, _ in done], part.schema.field(text).type) if c == text else part.column(c)
                        for c in own]
             extra = [] if cut is None else [pa.array([n for _, n in done], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + extra, out.names)
 
-    return joined.select(*[docs[f"`{c}`"] for c in docs.columns], "_spans").mapInArrow(rewrite, out)
+    return joined.select(*own, "spans").mapInArrow(rewrite, out).toDF(*names)

@@ -106,6 +106,18 @@ def test_similar_documents_of_an_empty_table(spark):
     assert jaccard.drop_similar(docs).columns == docs.columns
 
 
+def test_columns_of_any_name_pass_through(spark):
+    names = ["id", "version", "spans", "_spans", "_id", "_copy", "copy", "c0", "word", "bits", "near", "dropped", "component"]
+    text = " ".join(prose(4, 90))
+    rows = [(i, t, *range(len(names))) for i, t in enumerate([text, text + " more", text, None, ""])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    for operator, left in ((exact.drop_copies, 3), (jaccard.drop_similar, 3), (segments.drop_repeats, 5)):
+        done = operator(docs)
+        assert done.columns == docs.columns
+        found = done.collect()
+        assert len(found) == left and {tuple(r)[2:] for r in found} == {tuple(range(len(names)))}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

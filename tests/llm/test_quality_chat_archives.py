@@ -40,6 +40,45 @@ def test_one_more_document_moves_no_limit_by_a_step(spark):
     assert 0 <= few < 0.05 and at == many == 0.8  # a large group has its own limits
 
 
+def test_verdicts_equal_a_plain_computation_and_repeat(spark):
+    """Quartiles are computed from all values here, so limits may differ by one bucket's width: no text lies that near."""
+    import statistics
+    dice = random.Random(9)
+    rows = []
+    for i in range(900):
+        lang, source = dice.choice(["en", "de", None]), dice.choice(["a", "a", "a", "b"])
+        words = ["".join(dice.choices("abcdefgh", k=dice.randint(2, 7))) for _ in range(dice.choice([5, 60, 60, 90]))]
+        if i % 10 == 0:
+            words = [w + "##" for w in words] if i % 20 else [w * 9 for w in words]
+        rows.append((i, " ".join(words), lang, source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = [{r.doc_id: r[name] for r in df.repartition(n).collect()} for n in (1, 7)
+              for df, name in [quality.judge(docs.repartition(n))]]
+    assert judged[0] == judged[1]
+
+    good = [r for r in rows if len(r[1].split()) >= 10]
+    rates = {"word_length": lambda w: sum(map(len, w)) / len(w), "symbols": lambda w: sum(x.count("#") for x in w) / len(w)}
+
+    def quartiles(name, chosen):
+        values = sorted(rates[name](r[1].split()) for r in chosen)
+        return [values[-(-len(values) * q // 4) - 1] for q in (1, 3)], len(values)
+
+    for i, text, lang, source in rows:
+        words, kept = text.split(), len(text.split()) >= 10
+        for name in rates if kept else ():
+            limits = quartiles(name, good)[0]
+            for chosen in ([r for r in good if r[2] == lang], [r for r in good if r[2:] == (lang, source)]):
+                own, n = quartiles(name, chosen)
+                limits = [min(n / 200, 1) * a + (1 - min(n / 200, 1)) * b for a, b in zip(own, limits)]
+            _, _, least, allowed = quality.RATES[name]
+            spread, counted = 3 * max(limits[1] - limits[0], least), rates[name](words) * len(words)
+            kept = kept and counted <= (limits[1] + spread) * len(words) + allowed
+            if name == "word_length":
+                kept = kept and counted >= (limits[0] - spread) * len(words) - allowed
+        assert judged[0][i].kept == kept, (i, text)
+    assert statistics.mean(r.kept for r in judged[0].values()) < 0.8
+
+
 def test_scores_of_held_out_texts_separate_the_labels(spark):
     pick = random.Random(5)
     words = ["".join(pick.choices("aeinrstlo", k=pick.randint(2, 8))) for _ in range(400)]

@@ -4,38 +4,44 @@ Every word begins a suffix of its piece of text, cut to the longest phrase. Suff
 are grouped by their first word, which is a vertical slice of the suffix tree, and
 there are as many groups as the memory budget asks for. A word that begins a large
 share of all suffixes is extended by the next one, so its part of the tree is spread
-over groups too. Each group builds its subtrees by itself: a phrase's count is the
-total of the leaves below it.
+over groups too. Each group builds its subtrees by itself, and a phrase's count is the
+total of its leaf. The trees grow by one word at a time. A path is only followed where
+its beginning and its end are frequent, as no longer phrase is more frequent than its parts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from functools import reduce
+from itertools import compress, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from xxhash import xxh64_intdigest
 
 from ratingscope.llm.batches import chunks, text_column
+from ratingscope.llm.filters import cells, filter_table
 from ratingscope.session import cut_lineage
 
 STOP = b"\xff"  # ends a piece of text; this byte is in no UTF-8 text
 FOLD = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
-HELD = 200_000          # counts that a task holds before it sends them on
-GROUP_SIZE = 4_000_000  # suffixes for each group
+HELD = 500_000          # counts that a task holds before it sends them on
+GROUP_SIZE = 4_000_000  # words of text for each group
+PARTS = 1 << 16         # part numbers of word prefixes, from which groups are made
+SLICES = 16             # parts of a language that are ranked by themselves first
 HEAVY_SHARE = 1000      # a word with more than this part of all words is extended; so there are fewer such words
 
 
-def _words_by_language(batches: Iterable[pa.RecordBatch], stops: int) -> Iterator[tuple[str, list[bytes]]]:
-    """The words of some texts of one language, with `stops` stop signs after each piece."""
-    ends = (b" " + STOP) * stops + b" "
-    for part in chunks(batches):
+def _words_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of some texts of one language, with a stop sign after each piece."""
+    for part in chunks(batches, limit=1 << 20):
         texts: dict[str, list[bytes]] = {}
         for lang, text in zip(part.column("lang").to_pylist(), text_column(part).cast(pa.large_binary()).to_pylist()):
             texts.setdefault(lang, []).append(text)
         for lang, own in texts.items():
-            yield lang, (STOP.join(own) + STOP).translate(FOLD).replace(STOP, ends).split()
+            yield lang, (STOP.join(own) + STOP).translate(FOLD).replace(STOP, b" " + STOP + b" ").split()
 
 
 def _sums(counted: Iterable[tuple[str, Iterable]]) -> Iterator[dict[str, Counter]]:
@@ -56,7 +62,7 @@ def _strings(values: list[bytes]) -> pa.Array:
 
 
 def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for held in _sums(_words_by_language(batches, 1)):
+    for held in _sums(_words_by_language(batches)):
         for lang, counts in held.items():
             del counts[STOP]
             yield pa.RecordBatch.from_arrays(
@@ -64,28 +70,48 @@ def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["lang", "phrase", "n"])
 
 
-def suffix_counts(heavy: set[tuple[str, str]], longest: int):
-    """A function from texts to their suffixes of at most `longest` words: columns lang, prefix, suffix and n."""
-    extended = {(lang, word.encode()) for lang, word in heavy}
+def _passing(lang: str, phrases: list[bytes], table: np.ndarray) -> np.ndarray:
+    """Whether each phrase is in the filter `table`, made from Spark's `xxhash64(lang, phrase)`."""
+    seed = xxh64_intdigest(lang.encode(), 42)
+    word, bits = cells(np.fromiter((xxh64_intdigest(p, seed) for p in phrases), np.uint64, len(phrases)), len(table))
+    return table[word] & bits == bits
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def suffixes() -> Iterator[tuple[str, Iterable]]:
-            for lang, words in _words_by_language(batches, longest - 1):
-                yield lang, zip(*[words[i:] for i in range(longest)])
 
-        for held in _sums(suffixes()):
+def path_counts(length: int, heavy: set[tuple[str, str]], words_filter, paths_filter):
+    """A function from texts to their paths of `length` words: columns part, lang, phrase and n.
+
+    All words, and all but the last and all but the first word together, must pass
+    the filters. Paths with the same first word, or first two where the first is
+    heavy, have the same part number.
+    """
+    extended: dict[str, set[bytes]] = {}
+    for lang, word in heavy:
+        extended.setdefault(lang, set()).add(word.encode())
+
+    def promising(lang: str, words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
+        known = list(set(words) - {STOP})
+        code = {word: i for i, word in enumerate(known)} | {STOP: len(known)}
+        codes = np.fromiter(map(code.__getitem__, words), np.int64, len(words))
+        fits = np.append(_passing(lang, known, words_filter.value), False)[codes]
+        if length > 2:  # of each beginning of a path, whether all of its words fit, and then whether it does as a whole
+            at = np.flatnonzero(np.logical_and.reduce([fits[i:len(fits) + i - length + 2] for i in range(length - 1)]))
+            path, first = codes[at], np.arange(len(at))
+            for i in range(1, length - 1):
+                _, first, path = np.unique(path * len(code) + codes[at + i], return_index=True, return_inverse=True)
+            distinct = [b" ".join(words[i:i + length - 1]) for i in at[first].tolist()]
+            fits = np.zeros(len(words), bool)
+            fits[at] = _passing(lang, distinct, paths_filter.value)[path]
+        return compress(zip(*[words[i:] for i in range(length)]), (fits[:-1] & fits[1:]).tolist())
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _sums((lang, promising(lang, words)) for lang, words in _words_by_language(batches)):
             for lang, counts in held.items():
-                prefixes, paths, n = [], [], []
-                for words, times in counts.items():
-                    if words[1] != STOP != words[0]:  # a word alone is no phrase
-                        if STOP in words:
-                            words = words[:words.index(STOP)]
-                        prefixes.append(b" ".join(words[:2]) if (lang, words[0]) in extended else words[0])
-                        paths.append(b" ".join(words))
-                        n.append(times)
+                parts = {word: xxh64_intdigest(word) % PARTS for word in {path[0] for path in counts} - extended.get(lang, set())}
+                part = [parts[path[0]] if path[0] in parts else xxh64_intdigest(b" ".join(path[:2])) % PARTS for path in counts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(n), pa.string()), _strings(prefixes), _strings(paths), pa.array(n, pa.int64())],
-                    ["lang", "prefix", "suffix", "n"])
+                    [pa.array(part, pa.int32()), pa.array([lang] * len(counts), pa.string()),
+                     _strings(list(map(b" ".join, counts))), pa.array(list(counts.values()), pa.int64())],
+                    ["part", "lang", "phrase", "n"])
 
     return count
 
@@ -95,20 +121,24 @@ def phrase_counts(docs: DataFrame, longest: int, least_count: int) -> tuple[Data
 
     Phrases with fewer occurrences than `least_count` are left out.
     """
+    context = docs.sparkSession.sparkContext
     words = cut_lineage(docs.mapInArrow(word_counts, "lang string, phrase string, n long")
                         .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     totals = cut_lineage(words.groupBy("lang").agg(F.sum("n").alias("n")))
     total = totals.agg(F.sum("n")).first()[0] or 0
-    heavy = words.where(F.col("n") * HEAVY_SHARE > total).select("lang", "phrase").collect()
-    suffixes = (docs.mapInArrow(suffix_counts({tuple(r) for r in heavy}, longest),
-                                "lang string, prefix string, suffix string, n long")
-                .repartition(-(-total // GROUP_SIZE) or 1, "lang", "prefix"))
-    # All suffixes with one prefix are in one partition, so the sums over their subtree need no other shuffle.
-    length = F.size(F.split("suffix", " "))
-    nodes = (suffixes.groupBy("lang", "prefix", "suffix").agg(F.sum("n").alias("n"))
-             .withColumn("depth", F.explode(F.sequence(F.lit(2), length)))
-             .groupBy("lang", "prefix", F.expr("substring_index(suffix, ' ', depth)").alias("phrase")).agg(F.sum("n").alias("n")))
-    return cut_lineage(nodes.select("lang", "phrase", "n").unionByName(words).where(F.col("n") >= least_count)), totals
+    heavy = {tuple(r) for r in words.where(F.col("n") * HEAVY_SHARE > total).select("lang", "phrase").collect()}
+    levels = [words.where(F.col("n") >= least_count)]
+    filters = []
+    for length in range(2, longest + 1):
+        hashes = levels[-1].select(F.xxhash64("lang", "phrase").alias("hash"))
+        filters.append(context.broadcast(filter_table(hashes)))
+        paths = (docs.mapInArrow(path_counts(length, heavy, filters[0], filters[-1]),
+                                 "part int, lang string, phrase string, n long")
+                 .repartition(-(-total // GROUP_SIZE) or 1, "lang", "part"))
+        # All paths with one beginning are in one group, so their leaves need no other shuffle.
+        leaves = paths.groupBy("lang", "part", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+        levels.append(cut_lineage(leaves.select("lang", "phrase", "n")))
+    return reduce(DataFrame.unionByName, levels), totals
 
 
 def find_collocations(docs: DataFrame, longest: int = 3, least_count: int = 10, cover_percent: int = 50,
@@ -150,7 +180,11 @@ def find_collocations(docs: DataFrame, longest: int = 3, least_count: int = 10,
     free = scored.join(covers, ["lang", "phrase"], "left").where(
         F.col("cover").isNull() | (100 * F.col("cover") < cover_percent * F.col("a")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # Ranked in slices first, so that no task gets all phrases of a language.
+    best_first = [F.desc("weakest.score"), F.desc("a"), "phrase"]
+    sliced = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SLICES))).orderBy(*best_first)
+    best = free.withColumn("rank", F.row_number().over(sliced)).where(F.col("rank") <= top)
+    order = Window.partitionBy("lang").orderBy(*best_first)
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")

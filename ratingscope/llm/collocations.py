@@ -70,10 +70,25 @@ def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["lang", "phrase", "n"])
 
 
-def _passing(lang: str, phrases: list[bytes], table: np.ndarray) -> np.ndarray:
-    """Whether each phrase is in the filter `table`, made from Spark's `xxhash64(lang, phrase)`."""
-    seed = xxh64_intdigest(lang.encode(), 42)
-    word, bits = cells(np.fromiter((xxh64_intdigest(p, seed) for p in phrases), np.uint64, len(phrases)), len(table))
+# A path's hash is the exclusive or of its words' hashes, each turned by its place. Spark and tasks compute the same.
+TURN = 21
+PATH_HASH = f"""aggregate(transform(split(phrase, ' '), (word, i) ->
+    shiftleft(xxhash64(lang, word), {TURN} * i % 64) | shiftrightunsigned(xxhash64(lang, word), 64 - {TURN} * i % 64)),
+    0L, (x, y) -> x ^ y)"""
+
+
+def _path_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of all paths of `length` words, from those of the words."""
+    paths = max(0, len(words) - length + 1)
+    out = words[:paths].copy()
+    for i in range(1, length):
+        own, turn = words[i:i + paths], np.uint64(TURN * i % 64)
+        out ^= (own << turn) | (own >> (np.uint64(64) - turn))
+    return out
+
+
+def _passing(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    word, bits = cells(hashes, len(table))
     return table[word] & bits == bits
 
 
@@ -89,18 +104,16 @@ def path_counts(length: int, heavy: set[tuple[str, str]], words_filter, paths_fi
         extended.setdefault(lang, set()).add(word.encode())
 
     def promising(lang: str, words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
-        known = list(set(words) - {STOP})
+        known, seed = list(set(words) - {STOP}), xxh64_intdigest(lang.encode(), 42)
         code = {word: i for i, word in enumerate(known)} | {STOP: len(known)}
         codes = np.fromiter(map(code.__getitem__, words), np.int64, len(words))
-        fits = np.append(_passing(lang, known, words_filter.value), False)[codes]
-        if length > 2:  # of each beginning of a path, whether all of its words fit, and then whether it does as a whole
-            at = np.flatnonzero(np.logical_and.reduce([fits[i:len(fits) + i - length + 2] for i in range(length - 1)]))
-            path, first = codes[at], np.arange(len(at))
-            for i in range(1, length - 1):
-                _, first, path = np.unique(path * len(code) + codes[at + i], return_index=True, return_inverse=True)
-            distinct = [b" ".join(words[i:i + length - 1]) for i in at[first].tolist()]
-            fits = np.zeros(len(words), bool)
-            fits[at] = _passing(lang, distinct, paths_filter.value)[path]
+        own = np.fromiter((xxh64_intdigest(word, seed) for word in known), np.uint64, len(known))
+        fits, hashes = np.append(_passing(own, words_filter.value), False)[codes], np.append(own, np.uint64(0))[codes]
+        if length > 2:  # of each shorter path, whether all of its words fit and whether it does as a whole
+            whole = _passing(_path_hashes(hashes, length - 1), paths_filter.value)
+            for i in range(length - 1):
+                whole &= fits[i:i + len(whole)]
+            fits = whole
         return compress(zip(*[words[i:] for i in range(length)]), (fits[:-1] & fits[1:]).tolist())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +143,7 @@ def phrase_counts(docs: DataFrame, longest: int, least_count: int) -> tuple[Data
     levels = [words.where(F.col("n") >= least_count)]
     filters = []
     for length in range(2, longest + 1):
-        hashes = levels[-1].select(F.xxhash64("lang", "phrase").alias("hash"))
+        hashes = levels[-1].select(F.expr(PATH_HASH).alias("hash"))
         filters.append(context.broadcast(filter_table(hashes)))
         paths = (docs.mapInArrow(path_counts(length, heavy, filters[0], filters[-1]),
                                  "part int, lang string, phrase string, n long")

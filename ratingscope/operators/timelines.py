@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 DAY = 24 * 3600
 
 
 def seconds(time: str) -> Column:
-    """Seconds since 1970 of a zone-less time."""
-    return F.expr(f"timestampdiff(SECOND, {EPOCH}, {time})")
+    """Seconds since 1970 of a zone-less time, the same in every session time zone."""
+    return F.unix_date(F.to_date(time)).cast("long") * DAY + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
 def last_event_before(rows: DataFrame, events: DataFrame, key: str, time: str, into: str, bucket: int = DAY) -> DataFrame:

@@ -7,10 +7,12 @@ returns the lazy result; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingscope.operators import analytics as A
 from ratingscope.operators.canonical import canonical_business, review_dedup
 from ratingscope.operators.experience import good_experience_by_year, year_scores
+from ratingscope.operators.places import nearest_in_groups
 from ratingscope.sources.tables import read_feeds, read_table
 
 BUSINESS_FEEDS = ("business", "review", "tip", "checkin")
@@ -158,3 +160,15 @@ def run_category_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated against delivered review counts for businesses and users."""
     return A.review_count_reconciliation(*_feeds(spark, data_dir, "business", "reviewer", "review"))
+
+
+def run_nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest businesses within 5 km that share a category with each business."""
+    business = read_table(spark, data_dir, "business")
+    located = A.first_located_records(business).where(
+        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+        & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
+    places = (A.business_category_pairs(business).join(located, "business_id")
+              .select(F.col("business_id").alias("id"), F.col("category").alias("group"), "latitude", "longitude"))
+    return (nearest_in_groups(places, 3, 5)
+            .withColumnsRenamed({"id": "business_id", "neighbour_id": "competitor_id"}))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.session import new_run_dir
 from ratingscope.sources.tables import read_table
 from ratingscope.streaming import jobs as J
+from ratingscope.streaming import pairs as P
 
 
 def run_stream_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,10 @@ def run_stream_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "stream_review_dedup")
     J.review_dedup(spark, data_dir, work)
     return J.review_dedup_result(spark, work)
+
+
+def run_stream_tip_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips with the same user's reviews of the same business within a day; every row counts, however late."""
+    work = new_run_dir(spark, "stream_tip_review_pairs")
+    P.tip_review_pairs(spark, data_dir, work, P.ANY_LATENESS, closed=True)
+    return P.tip_review_pairs_result(spark, work)

@@ -4,7 +4,7 @@ Each job reads its feeds as file streams, keeps its state in Spark's
 checkpointed state store or in stored tables, and writes through
 `foreachBatch`. Sinks write absolute values per key, or folders named by the
 batch id, so a replayed micro-batch after a failure leaves the same result.
-No job sets a watermark: late rows must still count, and the state they need
+These jobs set no watermark: late rows must still count, and the state they need
 is bounded by keys (businesses, review ids, states times days), not by time.
 """
 

@@ -1,13 +1,16 @@
 import os
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from ratingscope.plans import incremental, streams
 from ratingscope.plans.statements import statement
+from ratingscope.schemas import TABLE_SCHEMAS
 from ratingscope.sources.tables import read_table
 from ratingscope.streaming import jobs as J
+from ratingscope.streaming.pairs import ANY_LATENESS, tip_review_pairs, tip_review_pairs_result
 from tests.helpers import assert_same_rows, duck_rows
 
 
@@ -203,3 +206,50 @@ def test_stream_landing_reports_quarantine_and_unrouted(spark, data_root, landin
     assert files == {"photo.json", "Business_extra.JSON"}
     bad = J.landing_quarantine(spark, work).collect()
     assert bad and all(r.line is not None and r.line_no >= 1 for r in bad)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tip_review_pairs_in_any_order(spark, data_root, scale, landing, tmp_path):
+    data_dir = f"{data_root}/{scale}"
+    work = str(tmp_path / "work")
+    _stage(data_dir, landing, ["review", "tip"], 3, 1)
+    tip_review_pairs(spark, landing, work, ANY_LATENESS, pattern=PAT, max_files=1)
+    _stage(data_dir, landing, ["review", "tip"], 3, 3)
+    tip_review_pairs(spark, landing, work, ANY_LATENESS, closed=True, pattern=PAT, max_files=1)
+    assert_same_rows(tip_review_pairs_result(spark, work), duck_rows(data_dir, statement("stream_tip_review_pairs")))
+
+
+def test_tip_review_pairs_forget_old_rows(spark, landing, tmp_path):
+    """With two days of lateness, later rows push earlier ones out of the state and settle unpaired tips."""
+    work = str(tmp_path / "work")
+    os.makedirs(landing)
+
+    def arrive(table: str, part: int, rows: list[tuple]) -> None:
+        schema = TABLE_SCHEMAS[table]
+        names = ["user_id", "business_id", "date", "text" if table == "tip" else "review_id"]
+        full = [tuple(dict(zip(names, row)).get(f.name) for f in schema) for row in rows]
+        pq.write_table(spark.createDataFrame(full, schema).toArrow(), f"{landing}/{table}-{part}.parquet")
+
+    def run(closed: bool = False) -> set:
+        tip_review_pairs(spark, landing, work, timedelta(days=2), closed=closed, pattern=PAT)
+        return {(r.tip_text, r.review_id) for r in tip_review_pairs_result(spark, work).collect()}
+
+    def waiting(side: str) -> int:
+        return spark.read.format("statestore").option("joinSide", side).load(f"{work}/checkpoint").count()
+
+    arrive("tip", 0, [("u", "b", "1960-01-02 00:00:00", "a day apart"), ("u", "b", "1960-01-05 00:00:00", "alone"),
+                      ("", "", "1960-01-05 00:00:00", "empty ids")])
+    arrive("review", 0, [("u", "b", "1960-01-03 00:00:00", "r1"), ("u", "b", "1960-01-03 00:00:01", "r2"),
+                         ("u", "other", "1960-01-05 00:00:00", "r3")])
+    assert run() == {("a day apart", "r1")}
+    assert (waiting("left"), waiting("right")) == (3, 3)
+    arrive("tip", 1, [("u", "b", "1960-03-01 00:00:00", "new")])
+    assert run() == {("a day apart", "r1")}  # reviews may still come: the slower feed sets the limit
+    arrive("tip", 2, [("v", "other", "1960-03-01 00:00:00", "newest")])
+    arrive("review", 1, [("v", "b", "1960-03-01 00:00:00", "r4")])
+    assert run() == {("a day apart", "r1"), ("alone", None), ("empty ids", None)}
+    assert (waiting("left"), waiting("right")) == (2, 1)
+    arrive("review", 2, [("u", "b", "1960-01-05 00:00:00", "too late"), ("u", "b", "1960-02-29 12:00:00", "late")])
+    settled = {("a day apart", "r1"), ("alone", None), ("empty ids", None), ("new", "late")}
+    assert run() == settled
+    assert run(closed=True) == settled | {("newest", None)}

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from ratingscope.operators.timelines import count_events_within, last_event_before, sliding_days
+from ratingscope.operators.timelines import count_events_within, last_event_before, seconds, sliding_days
 from ratingscope.plans import timelines
 from ratingscope.plans.statements import statement
 from tests.helpers import assert_same_rows, duck_rows, normalise
@@ -61,3 +61,15 @@ def test_frame_over_days_without_rows(spark):
     rows = spark.createDataFrame([("k", dt.datetime(2020, 1, d, 5), v) for d, v in days], "k string, t timestamp_ntz, v double")
     found = {r.day.day: (r.rows, r.mean) for r in sliding_days(rows, "k", "t", "v", 7).collect()}
     assert found == {1: (2, 4.0), 2: (3, 4.0), 8: (2, 1.0), 9: (2, 1.5), 30: (1, None)}
+
+
+def test_seconds_do_not_depend_on_the_time_zone(spark):
+    """02:30 doesn't exist in New York on the day that summer time begins; a feed's zone-less time can still hold it."""
+    times = [dt.datetime(2020, 3, 8, 2, 30), dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(2020, 11, 1, 1, 30)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select("t", seconds("t").alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r.t: r.s for r in rows} == {t: (t - dt.datetime(1970, 1, 1)).total_seconds() for t in times}

@@ -20,8 +20,8 @@ from ratingscope.operators.experience import rank_by_score
 from ratingscope.operators.nesting import business_dataset, project_review, project_tip
 from ratingscope.operators.sessions import sessionize
 from ratingscope.session import cut_lineage
-from ratingscope.sources import keyed_table as K
 from ratingscope.sources import landing as L
+from ratingscope.sources.batches import current_rows, has_batches, write_batch
 from ratingscope.streaming.common import append_until_caught_up, read_feed_stream, run_until_caught_up
 
 LOG_BUCKETS = 64
@@ -34,17 +34,17 @@ def review_counts(spark: SparkSession, folder: str, work: str, pattern: str | No
     counts = (reviews.where(F.col("business_id").isNotNull()).groupBy("business_id")
               .agg(F.count(F.lit(1)).alias("num_reviews"),
                    F.count(F.when(is_good("stars"), 1)).alias("good_review_count")))
-    run_until_caught_up(counts, lambda batch, _: K.upsert(batch, f"{work}/counts", ["business_id"]),
+    run_until_caught_up(counts, lambda batch, n: write_batch(batch, f"{work}/counts", ["business_id"], n),
                         f"{work}/checkpoint")
 
 
 def review_counts_result(spark: SparkSession, work: str, business: DataFrame) -> DataFrame:
     """Current counts for every known business, 0 where no review has arrived."""
     keys = business.where(F.col("business_id").isNotNull()).select("business_id").distinct()
-    if not K.is_table(spark, f"{work}/counts"):
+    if not has_batches(spark, f"{work}/counts"):
         return keys.select("business_id", F.lit(0).cast("long").alias("num_reviews"),
                            F.lit(0).cast("long").alias("good_review_count"))
-    counts = K.read(spark, f"{work}/counts")
+    counts = current_rows(spark, f"{work}/counts", ["business_id"])
     out = keys.join(counts, "business_id", "left")
     return out.select("business_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                        for c in ["num_reviews", "good_review_count"]])
@@ -76,12 +76,12 @@ def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, c
     def rank(candidates: DataFrame) -> DataFrame:
         return rank_by_score(candidates, ["state"], n).select("state", "business_id", "business_name", "score")
 
-    def sink(batch: DataFrame, _: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
-        K.upsert(batch, f"{work}/scores", ["business_id"])
-        last = K.read(spark, f"{work}/top") if K.is_table(spark, f"{work}/top") else None
+        write_batch(batch, f"{work}/scores", ["business_id"], batch_id)
+        last = current_rows(spark, f"{work}/top", ["state"]) if has_batches(spark, f"{work}/top") else None
         if last is None:
-            cands = static.join(K.read(spark, f"{work}/scores"), "business_id", "left")
+            cands = static.join(current_rows(spark, f"{work}/scores", ["business_id"]), "business_id", "left")
         else:
             touched = static.join(batch.select("business_id", "events"), "business_id")
             kept = (last.join(batch.select("business_id"), "business_id", "left_anti")
@@ -89,14 +89,14 @@ def trending(spark: SparkSession, folder: str, work: str, business: DataFrame, c
                             F.lit(0).cast("long").alias("events")))
             cands = kept.unionByName(touched)
         scored = cands.withColumn("score", (F.col("checkins") + F.coalesce("events", F.lit(0))).cast("long"))
-        K.upsert(rank(scored), f"{work}/top", ["state"])
+        write_batch(rank(scored), f"{work}/top", ["state"], batch_id)
 
     run_until_caught_up(scores, sink, f"{work}/checkpoint")
 
 
 def trending_result(spark: SparkSession, work: str, year: int = 2017) -> DataFrame:
     """The current top list, with the score column named for its year."""
-    top = K.read(spark, f"{work}/top")
+    top = current_rows(spark, f"{work}/top", ["state"])
     return top.select("state", "business_id", "business_name", F.col("score").alias(f"good_experience_count_{year}"))
 
 
@@ -110,8 +110,8 @@ def business_dataset_upsert(spark: SparkSession, folder: str, work: str, busines
     """
     pattern = pattern or {}
     path = f"{work}/dataset"
-    if not K.is_table(spark, path):
-        K.create(business_dataset(business, None, None, checkin), path, ["business_id"])
+    if not has_batches(spark, path):
+        write_batch(business_dataset(business, None, None, checkin), path, ["business_id"], 0)
     r = project_review(read_feed_stream(spark, folder, "review", pattern.get("review"), max_files))
     t = project_tip(read_feed_stream(spark, folder, "tip", pattern.get("tip"), max_files))
     entries = (r.select("business_id", F.struct(*r.columns).alias("r"), F.lit(None).alias("t"))
@@ -120,20 +120,20 @@ def business_dataset_upsert(spark: SparkSession, folder: str, work: str, busines
     lists = (entries.where(F.col("business_id").isNotNull()).groupBy("business_id")
              .agg(F.collect_list("r").alias("_r"), F.collect_list("t").alias("_t")))
 
-    def sink(batch: DataFrame, _: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         upd = batch.select("business_id",
                            F.when(F.size("_r") > 0, F.sort_array("_r")).alias("REVIEW"),
                            F.when(F.size("_t") > 0, F.sort_array("_t")).alias("TIP"))
         upd = cut_lineage(upd)
-        base = K.current_rows(spark, path, upd, ["business_id"]).select("business_id", "BUSINESS", "CHECKIN")
+        base = current_rows(spark, path, ["business_id"], upd).select("business_id", "BUSINESS", "CHECKIN")
         rows = base.join(upd, "business_id").select("business_id", "BUSINESS", "REVIEW", "TIP", "CHECKIN")
-        K.upsert(rows, path, ["business_id"])
+        write_batch(rows, path, ["business_id"], batch_id + 1)  # the static feeds are number 0
 
     run_until_caught_up(lists, sink, f"{work}/checkpoint")
 
 
 def business_dataset_result(spark: SparkSession, work: str) -> DataFrame:
-    return K.read(spark, f"{work}/dataset").select("business_id", "BUSINESS", "REVIEW", "TIP", "CHECKIN")
+    return current_rows(spark, f"{work}/dataset", ["business_id"]).select("business_id", "BUSINESS", "REVIEW", "TIP", "CHECKIN")
 
 
 def daily_state_reviews(spark: SparkSession, folder: str, work: str, business: DataFrame,
@@ -147,12 +147,12 @@ def daily_state_reviews(spark: SparkSession, folder: str, work: str, business: D
     daily = (reviews.groupBy("state", F.window("ts", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("reviews"), F.count(F.when(is_good("stars"), 1)).alias("good_reviews"))
              .select("state", F.to_date(F.col("w.start")).alias("day"), "reviews", "good_reviews"))
-    run_until_caught_up(daily, lambda batch, _: K.upsert(batch, f"{work}/daily", ["state", "day"]),
+    run_until_caught_up(daily, lambda batch, n: write_batch(batch, f"{work}/daily", ["state", "day"], n),
                         f"{work}/checkpoint")
 
 
 def daily_state_reviews_result(spark: SparkSession, work: str) -> DataFrame:
-    return K.read(spark, f"{work}/daily").select("state", "day", "reviews", "good_reviews")
+    return current_rows(spark, f"{work}/daily", ["state", "day"]).select("state", "day", "reviews", "good_reviews")
 
 
 def _log_bucket() -> Column:
@@ -180,18 +180,18 @@ def user_sessions(spark: SparkSession, folder: str, work: str, gap_minutes: int
     append_until_caught_up(events, log, f"{work}/checkpoints/events", partition_by="bucket")
     logged = spark.readStream.schema(spark.read.parquet(log).schema).parquet(log)
 
-    def sink(batch: DataFrame, _: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         users = cut_lineage(batch.select("user_id").distinct())
         touched = [r[0] for r in users.select(_log_bucket()).distinct().collect()]
         history = (spark.read.parquet(log).where(F.col("bucket").isin(touched))
                    .join(users, "user_id", "left_semi").select("user_id", "ts"))
-        K.upsert(sessionize(history, gap_minutes), f"{work}/sessions", ["user_id"])
+        write_batch(sessionize(history, gap_minutes), f"{work}/sessions", ["user_id"], batch_id)
 
     run_until_caught_up(logged, sink, f"{work}/checkpoints/sessions", output_mode="append")
 
 
 def user_sessions_result(spark: SparkSession, work: str) -> DataFrame:
-    return K.read(spark, f"{work}/sessions").select("user_id", "session_start", "session_end", "events")
+    return current_rows(spark, f"{work}/sessions", ["user_id"]).select("user_id", "session_start", "session_end", "events")
 
 
 def landing_ingest(spark: SparkSession, folder: str, work: str, pattern: str | None = None,
@@ -233,9 +233,9 @@ def review_dedup(spark: SparkSession, folder: str, work: str, pattern: str | Non
                      *[F.col(c) for c in cols])
     best = (reviews.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(F.max(order).alias("_b"))
             .select(*[F.col(f"_b.{c}").alias(c) for c in cols]))
-    run_until_caught_up(best, lambda batch, _: K.upsert(batch, f"{work}/reviews", ["review_id"]),
+    run_until_caught_up(best, lambda batch, n: write_batch(batch, f"{work}/reviews", ["review_id"], n),
                         f"{work}/checkpoint")
 
 
 def review_dedup_result(spark: SparkSession, work: str) -> DataFrame:
-    return K.read(spark, f"{work}/reviews")
+    return current_rows(spark, f"{work}/reviews", ["review_id"])

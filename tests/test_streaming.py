@@ -8,6 +8,7 @@ import pytest
 from ratingscope.plans import incremental, streams
 from ratingscope.plans.statements import statement
 from ratingscope.schemas import TABLE_SCHEMAS
+from ratingscope.sources.batches import current_rows, write_batch
 from ratingscope.sources.tables import read_table
 from ratingscope.streaming import jobs as J
 from ratingscope.streaming.pairs import ANY_LATENESS, tip_review_pairs, tip_review_pairs_result
@@ -161,31 +162,26 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     assert_same_rows(got, duck_rows(data_dir, statement("stream_review_counts")))
 
 
-def test_keyed_table_versions_are_consistent(spark, tmp_path):
-    from ratingscope.sources import keyed_table as K
-    path = str(tmp_path / "t")
-    # Invented rows; NULL keys are matched NULL-safely.
-    K.create(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int"), path, ["k"])
-    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"])
-    first = sorted(map(tuple, K.read(spark, path).collect()), key=str)
-    assert first == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=str)
-    K.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, n int"), path, ["k"])
-    assert sorted(map(tuple, K.read(spark, path).collect()), key=str) == first
-
-
-def test_keyed_table_goes_on_after_a_stopped_write(spark, tmp_path):
-    from ratingscope.sources import keyed_table as K
-    path, rows = str(tmp_path / "t"), spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
-    rows.write.parquet(f"{path}/changes/0000000000-stopped")  # made to look like a build that was killed
-    (tmp_path / "t/changes/0000000000-stopped/_SUCCESS").unlink()
-    assert not K.is_table(spark, path)
-    K.create(rows, path, ["k"])
-    rows.write.parquet(f"{path}/changes/0000000001-stopped")
-    (tmp_path / "t/changes/0000000001-stopped/_SUCCESS").unlink()
-    assert K.upsert(spark.createDataFrame([("b", 3)], "k string, n int"), path, ["k"]) == 1
-    assert sorted(map(tuple, K.read(spark, path).collect())) == [("a", 1), ("b", 3)]
-    newest = max((tmp_path / "t/changes").glob("0000000001-*[0-9a-f]"), key=lambda f: (f / "_SUCCESS").exists())
-    assert spark.read.parquet(str(newest)).count() == 1  # a small change writes its own rows only
+def test_batches_keep_the_latest_rows_of_every_key(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k string, n int"
+
+    def now(wanted=None) -> list:
+        return sorted(map(tuple, current_rows(spark, path, ["k"], wanted).collect()), key=str)
+
+    write_batch(spark.createDataFrame([], schema), path, ["k"], 0)
+    assert now() == []
+    write_batch(spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], schema), path, ["k"], 9)
+    for _ in range(2):  # the second time repeats the batch, as after a failure
+        write_batch(spark.createDataFrame([("b", 20), ("b", 21), (None, None), ("c", 4)], schema), path, ["k"], 10)
+        assert now() == sorted([("a", 1), ("a", 1), ("b", 20), ("b", 21), (None, None), ("c", 4)], key=str)
+    assert now(spark.createDataFrame([("b",), ("x",), (None,)], "k string")) == [("b", 20), ("b", 21)]
+
+
+def test_dataset_stream_goes_on_after_a_stopped_first_write(spark, data_root, tmp_path):
+    data_dir, work = f"{data_root}/sf0.001", str(tmp_path / "work")
+    os.makedirs(f"{work}/dataset/batch_id=0/_temporary/0")  # made to look like a first write that was killed
+    J.business_dataset_upsert(spark, data_dir, work, read_table(spark, data_dir, "business"), read_table(spark, data_dir, "checkin"))
+    assert_same_rows(J.business_dataset_result(spark, work), duck_rows(data_dir, statement("business_dataset")))
 
 
 def test_trending_stream_starts_with_a_batch_of_other_years(spark, data_root, landing, tmp_path):

@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ratingscope.llm.batches import chunks, free_name, text_column
 from ratingscope.llm.components import connected_components
@@ -150,6 +150,23 @@ def compare_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield part.select(["a", "b"]).filter(pa.array((100 * shared >= PERCENT * union) & (shared > 0)))
 
 
+def parities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text: in which cells the number of its shingles is odd, as bits in 64-bit words.
+
+    There are two to four cells for a shingle, and their number is a power of two.
+    """
+    for ids, sets in _sets(batches):
+        odd = []
+        for own in sets:
+            cells = max(64, 1 << (2 * len(own) - 1).bit_length()) if len(own) else 64
+            counts = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+            odd.append(np.packbits((counts & 1).astype(bool), bitorder="little").view(np.int64))
+        ends = np.cumsum([0] + [len(x) for x in odd])
+        yield pa.RecordBatch.from_arrays(
+            [ids, pa.array([len(x) for x in sets], pa.int64()),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(odd)))], ["id", "size", "odd"])
+
+
 def difference_rows(table) -> object:
     """A function from (a, b, label, text_a, text_b) to the beginnings of b's difference to its leading document a.
 
@@ -200,9 +217,35 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b")
 
 
+def _halved(odd: Column, other: Column) -> Column:
+    """`odd` for half as many cells where it has more than `other`."""
+    half = F.size(other)
+    folded = F.zip_with(F.slice(odd, 1, half), F.slice(odd, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(odd) > half, folded).otherwise(odd)
+
+
+def may_be_similar(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
+    """The stored `pairs` (a, b) without most of those that can't be similar enough.
+
+    Each shingle that only one of two sets has changes the parity of one cell, so
+    the sets differ in at least as many shingles as there are cells of unlike
+    parity. This needs a small part of the bytes that comparing the texts needs.
+    """
+    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+    marks = _texts_near(ends, texts).mapInArrow(parities, f"id {id_type}, size long, odd array<long>")
+    a, b = (marks.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("odd").alias(f"odd_{c}")) for c in "ab")
+    unlike = F.aggregate(F.zip_with(_halved(F.col("odd_a"), F.col("odd_b")), _halved(F.col("odd_b"), F.col("odd_a")),
+                                    lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (pairs.join(a, "a").join(b, "b")
+            .where(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
+            .where((100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b")))
+            .select("a", "b").distinct())
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
     """The pairs (a, b) of ids that are similar enough."""
-    both = _with_texts(cut_lineage(pairs.select("a", "b")), texts)
+    possible = may_be_similar(cut_lineage(pairs.select("a", "b")), texts, id_type)
+    both = _with_texts(cut_lineage(possible), texts)
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare_pairs, f"a {id_type}, b {id_type}")
 
 
@@ -218,6 +261,20 @@ def _leaders(crowded: DataFrame) -> DataFrame:
     return (crowded.join(share, "id").groupBy("shingle").agg(F.min(F.struct("share", "id"))["id"].alias("leader")))
 
 
+def _one_of_alike(rows: DataFrame) -> DataFrame:
+    """`rows` (leader, shingle, ...) without shingles that bring no pair of components, or none that another doesn't bring.
+
+    Texts that share a paragraph share all of its shingles. Of shingles that stand in
+    the same differences, the first in order brings the same pairs as all of them.
+    """
+    alike = (rows.groupBy("leader", "shingle")
+             .agg(F.count("*").alias("n"), F.sum(F.xxhash64("id", "size", "gap").cast("decimal(20,0)")).alias("members"),
+                  F.min("place").alias("place"), F.min("label").alias("x"), F.max("label").alias("y")).where("x < y"))
+    first = (alike.groupBy("leader", "n", "members").agg(F.min(F.struct("place", "shingle"))["shingle"].alias("shingle"))
+             .select("leader", "shingle"))
+    return rows.join(first, ["leader", "shingle"], "left_semi")
+
+
 def _crowd_pairs(crowded: DataFrame, links: DataFrame, texts: DataFrame,
                  id_type: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """`links` with those to leading documents, their components so far, and the pairs still to compare in crowds.
@@ -234,7 +291,7 @@ def _crowd_pairs(crowded: DataFrame, links: DataFrame, texts: DataFrame,
         f"leader {id_type}, id {id_type}, label {id_type}, shingle long, size int, gap int, place int"))
     links = links.unionByName(rows.where("place = 0").select(F.col("leader").alias("a"), F.col("id").alias("b")))
     labels = cut_lineage(connected_components(links, rounds=2))
-    labelled = _relabel(rows.where("place > 0"), labels)
+    labelled = cut_lineage(_one_of_alike(_relabel(rows.where("place > 0"), labels)))
     wide, narrow = (labelled.select(
         "leader", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "label", "size", "gap", "place")]) for s in "ab")
     narrow = narrow.where(2 * PERCENT * (F.col("place_b") - 1) <= (100 - PERCENT) * F.col("size_b"))

@@ -100,6 +100,27 @@ def test_many_texts_of_one_pattern(spark, monkeypatch):
     assert 20 < len(set(component.values())) < 220
 
 
+def texts_of_stock_paragraphs() -> list[tuple[int, str]]:
+    """Made-up texts of ten out of thirty paragraphs each; every eighth is the one before with another last paragraph."""
+    dice, stock = random.Random(8), [" ".join(prose(900 + k, 40)) for k in range(30)]
+    chosen: list[list[int]] = []
+    for n in range(160):
+        chosen.append([*chosen[-1][:9], dice.randrange(30)] if n % 8 == 7 else dice.sample(range(30), 10))
+    return [(n, "\n".join(stock[k] for k in own)) for n, own in enumerate(chosen)]
+
+
+def test_texts_of_stock_paragraphs_are_hardly_compared(spark):
+    rows = texts_of_stock_paragraphs()
+    sets = {i: shingles(t) for i, t in rows}
+    docs = spark.createDataFrame(rows, "id long, text string")
+    pairs = docs.select(F.col("id").alias("a")).join(docs.select(F.col("id").alias("b")), F.col("a") < F.col("b"))
+    left = {tuple(r) for r in jaccard.may_be_similar(pairs, docs, "long").collect()}
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and similar <= left and len(left) <= 2 * len(similar)
+    found = {r.id: r.component for r in jaccard.similar_documents(docs, "id").collect()}
+    assert found == linked_by_all_pairs(sets)
+
+
 def test_similar_documents_of_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard.similar_documents(docs).count() == 0

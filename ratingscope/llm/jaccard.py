@@ -16,6 +16,9 @@ enough. A shingle in the prefixes of many such documents pairs none of them by i
 Each is compared with one leading document, and what it has more or less than that one
 is its difference. Similar documents have differences that are nearly equal, so they
 share one of the seldom shingles that their differences begin with.
+
+Before texts are compared, a few bits for each shingle rule out most pairs that
+can't be similar enough.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from ratingscope.functions.text import distinct_tokens
 from ratingscope.functions.timeparse import parse_time
 from ratingscope.operators import search as S
 from ratingscope.session import checkpoint_root, new_run_dir
-from ratingscope.sources.storage import exists, fingerprint, publish_or_reuse
+from ratingscope.sources.storage import CODEC, exists, fingerprint, publish_or_reuse
 from ratingscope.sources.tables import read_table, table_path
 from ratingscope.sources.text_index import TextIndex, append_to_index, build_index, in_buckets_of, open_index
 
@@ -26,7 +26,7 @@ def store_review_documents(spark: SparkSession, data_dir: str, out_dir: str | No
     """Number the review documents and store them (with their parsed time) for indexing."""
     docs = S.review_documents(read_table(spark, data_dir, "business"), read_table(spark, data_dir, "review"))
     path = out_dir or new_run_dir(spark, "review_documents")
-    docs.write.mode("errorifexists").parquet(path)
+    docs.write.mode("errorifexists").option("compression", CODEC).parquet(path)
     return path
 
 

@@ -70,18 +70,16 @@ def review_documents(business: DataFrame, review: DataFrame) -> DataFrame:
 
 
 def postings(docs: DataFrame, id_col: str = "id", text_col: str = "review_text") -> DataFrame:
-    """(term, id, tf, dl) for every term occurring in a document.
+    """(term, id, tf, dl) for every term occurring in a document; each document is one row of `docs`.
 
-    All tokens of a document sit in one task, so the map-side partial
-    aggregation already yields final (term, id) counts and only distinct pairs
-    are shuffled, hash-partitioned on the grouping keys: a term found in a third
-    of all documents is still spread over every task.
+    A document's terms are counted within its own row: its sorted tokens form one run
+    for each term. So no table of counts is held in memory, and nothing is shuffled.
     """
-    toks = docs.select(F.col(id_col).alias("id"), tokens(text_col).alias("_t"))
-    toks = toks.where(F.array_size("_t") > 0).select("id", F.array_size("_t").cast("long").alias("dl"),
-                                                     F.explode("_t").alias("term"))
-    counted = toks.groupBy("term", "id", "dl").agg(F.count(F.lit(1)).alias("tf"))
-    return counted.select("term", "id", "tf", "dl")
+    toks = docs.select(F.col(id_col).alias("id"), F.sort_array(tokens(text_col)).alias("_t")).where(F.array_size("_t") > 0)
+    starts = toks.withColumn("_s", F.expr("filter(sequence(0, size(_t) - 1), i -> i = 0 or get(_t, i) != get(_t, i - 1))"))
+    runs = F.expr("transform(_s, (s, i) -> struct(get(_t, s) as term, coalesce(get(_s, i + 1), size(_t)) - s as tf))")
+    return (starts.select("id", F.array_size("_t").cast("long").alias("dl"), F.inline(runs))
+            .select("term", "id", F.col("tf").cast("long").alias("tf"), "dl"))
 
 
 def lengths(docs: DataFrame, id_col: str = "id", text_col: str = "review_text") -> DataFrame:

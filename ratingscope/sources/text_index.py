@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.operators import search as S
-from ratingscope.sources.storage import exists
+from ratingscope.sources.storage import CODEC, exists
 
 BUCKETS = 64
+# Bytes of stored postings that one task copies at once; they take some twenty times as many while they are sorted.
+COPIED_BYTES = 16 << 20
 SCHEMAS = {"postings": "term string, id long, tf long, dl long, batch string, bucket int",
            "variants": "variant string, term string, batch string, bucket int",
            "vocabulary": "term string, df long, batch string", "lengths": "id long, dl long, batch string",
@@ -53,18 +55,20 @@ def in_buckets_of(table: DataFrame, words: DataFrame, word: str) -> DataFrame:
 def _store(df: DataFrame, path: str, bucket_by: str | None = None) -> DataFrame:
     """Write `df`, unless an interrupted run has already done so, and read it back."""
     if not exists(df.sparkSession, f"{path}/_SUCCESS"):
-        if bucket_by:  # rebalancing splits large buckets over several files and keeps small ones whole
-            df = df.withColumn("bucket", bucket_of(bucket_by)).hint("rebalance", "bucket").sortWithinPartitions("bucket", bucket_by)
-            df.write.mode("append").partitionBy("bucket").parquet(path)
+        if bucket_by:
+            if "bucket" not in df.columns:  # rebalancing splits large buckets over several files and keeps small ones whole
+                df = df.withColumn("bucket", bucket_of(bucket_by)).hint("rebalance", "bucket")
+            (df.sortWithinPartitions("bucket", bucket_by).write.mode("append").option("compression", CODEC)
+             .partitionBy("bucket").parquet(path))
         else:
-            df.write.mode("append").parquet(path)
+            df.write.mode("append").option("compression", CODEC).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write_batch(postings: DataFrame, path: str, batch: str) -> int:
-    """Store a batch of postings and all that follows from them; returns its number of documents."""
+def _write_batch(postings: DataFrame, lengths: DataFrame, path: str, batch: str) -> int:
+    """Store a batch's postings and lengths and all that follows from them; returns its number of documents."""
     stored = _store(postings, f"{path}/postings/batch={batch}", "term")
-    lengths = _store(stored.select("id", "dl").distinct(), f"{path}/lengths/batch={batch}")
+    lengths = _store(lengths, f"{path}/lengths/batch={batch}")
     words = _store(S.vocabulary(stored), f"{path}/vocabulary/batch={batch}")
     _store(S.deletion_variants(words), f"{path}/variants/batch={batch}", "variant")
     counts = lengths.agg(F.count("*").alias("n"), F.coalesce(F.sum("dl"), F.lit(0)).alias("tokens"))
@@ -75,7 +79,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "id", text_col: str =
     """Index `docs` into a new folder; returns the folder."""
     if exists(docs.sparkSession, f"{path}/stats"):
         raise FileExistsError(f"there is an index at {path} already")
-    _write_batch(S.postings(docs, id_col, text_col), path, batch)
+    _write_batch(S.postings(docs, id_col, text_col), S.lengths(docs, id_col, text_col), path, batch)
     return path
 
 
@@ -85,13 +89,23 @@ def append_to_index(docs: DataFrame, path: str, batch: str, id_col: str = "id",
     A batch that is complete stays as it is, so running it again changes nothing.
     """
     known = _table(docs.sparkSession, path, "lengths").where(F.col("batch") != batch).select(F.col("id").alias(id_col))
-    return _write_batch(S.postings(docs.join(known, id_col, "left_anti"), id_col, text_col), path, batch)
+    # Only ids go through this join. Few documents come again, so those that do are left out without moving any text.
+    again = S.materialise(docs.select(id_col).join(known, id_col, "left_semi"))
+    fresh = docs.join(S.broadcast_if_small(again), id_col, "left_anti")
+    return _write_batch(S.postings(fresh, id_col, text_col), S.lengths(fresh, id_col, text_col), path, batch)
 
 
 def copy_without(spark: SparkSession, path: str, ids: DataFrame, new_path: str) -> str:
-    """A new index without the documents `ids` (column id); all counts are those of the remaining documents."""
-    left = open_index(spark, path).postings.drop("bucket").join(ids, "id", "left_anti")
-    _write_batch(left, new_path, "first")
+    """A new index without the documents `ids` (column id); all counts are those of the remaining documents.
+
+    Postings are read in small pieces and stay in their buckets. So each piece is
+    sorted in memory, and no postings are shuffled.
+    """
+    pieces = spark.newSession()
+    pieces.conf.set("spark.sql.files.maxPartitionBytes", COPIED_BYTES)
+    gone = S.broadcast_if_small(S.materialise(ids))
+    postings, lengths = (_table(pieces, path, t).drop("batch").join(gone, "id", "left_anti") for t in ("postings", "lengths"))
+    _write_batch(postings, lengths, new_path, "first")
     return new_path
 
 

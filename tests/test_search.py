@@ -145,3 +145,10 @@ def test_a_search_reads_only_the_folders_of_its_terms(spark, data_root):
     assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan
     assert found.select(F.input_file_name()).distinct().count() <= 2
     assert found.join(terms, "term").count() == index.postings.join(terms, "term").count()
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(1, "b a B, c b"), (2, "a"), (3, " "), (4, None)], "id long, review_text string")
+    found = S.postings(docs)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 1, 5), ("a", 2, 1, 1), ("b", 1, 3, 5), ("c", 1, 1, 5)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()

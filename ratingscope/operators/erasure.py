@@ -1,7 +1,6 @@
 """Removing users' activity from stored nested datasets, features and reports.
 
-Only businesses that an erased user was active at are unpacked and nested again;
-all others pass as they are. `users` is a table with the column `user_id`. Ids
+Entries are taken out of the lists in place. `users` is a table with the column `user_id`. Ids
 compare exactly, and entries without a user stay.
 """
 
@@ -10,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.operators.search import broadcast_if_small
+from ratingscope.session import cut_lineage
+
 ACTIVITY = ("REVIEW", "TIP")
 
 
@@ -25,18 +27,22 @@ def touched_keys(dataset: DataFrame, users: DataFrame, key: str = "business_id")
     return _activity(dataset, key).join(users, "user_id", "left_semi").select(key).distinct()
 
 
-def erase_entries(dataset: DataFrame, users: DataFrame, touched: DataFrame, key: str = "business_id") -> DataFrame:
+def erase_entries(dataset: DataFrame, users: DataFrame, key: str = "business_id") -> DataFrame:
     """`dataset` without the entries of `users`; a list left without entries becomes NULL, and every row stays.
 
-    `touched` holds the keys concerned, as `touched_keys` finds them.
+    Only user ids are unpacked, to find the places of the users' entries. The lists
+    are cut at these places where they are, so no text is shuffled or sorted again.
     """
-    concerned = dataset.join(touched, key, "left_semi")
-    out = concerned.drop(*ACTIVITY)
+    out = dataset
     for name in ACTIVITY:
-        entries = concerned.select(key, F.explode(name).alias("entry")).withColumn("user_id", F.col("entry.user_id"))
-        left = entries.join(users, "user_id", "left_anti")
-        out = out.join(left.groupBy(key).agg(F.sort_array(F.collect_list("entry")).alias(name)), key, "left")
-    return dataset.join(touched, key, "left_anti").unionByName(out.select(*dataset.columns))
+        gone = (dataset.select(key, F.posexplode(F.col(f"{name}.user_id")).alias("place", "user_id"))
+                .join(users, "user_id", "left_semi").groupBy(key).agg(F.collect_list("place").alias("_gone")))
+        every = F.sequence(F.lit(0), F.size(name) - 1)
+        out = (out.join(broadcast_if_small(cut_lineage(gone)), key, "left")
+               .withColumn("_kept", F.when(F.col("_gone").isNotNull(), F.array_except(every, "_gone"))))
+        left = F.when(F.size("_kept") > 0, F.expr(f"transform(_kept, i -> get({name}, i))"))
+        out = out.withColumn(name, F.when(F.col("_gone").isNull(), F.col(name)).otherwise(left)).drop("_gone", "_kept")
+    return out.select(*dataset.columns)
 
 
 def erased_per_user(dataset: DataFrame, users: DataFrame, key: str = "business_id") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.operators.erasure import erase_entries, erased_per_user, touched_keys
 from ratingscope.operators.features import business_features
+from ratingscope.operators.search import broadcast_if_small
 from ratingscope.plans.datasets import (
     build_business_dataset, build_business_features, build_user_dataset, build_user_features,
 )
@@ -49,13 +50,13 @@ def erase_users(spark: SparkSession, stored: StoredData, users: DataFrame) -> St
     several portions, leads to the same tables.
     """
     root = new_run_dir(spark, "erased")
-    users = cut_lineage(users.select("user_id").where("user_id is not null").distinct())
+    users = broadcast_if_small(cut_lineage(users.select("user_id").where("user_id is not null").distinct()))
     out = StoredData(*[f"{root}/{name}" for name in StoredData.__dataclass_fields__])
 
     before = spark.read.parquet(stored.business_dataset)
     touched = cut_lineage(touched_keys(before, users))
     write_column_group(erased_per_user(before, users), out.report)
-    write_column_group(erase_entries(before, users, touched), out.business_dataset)
+    write_column_group(erase_entries(before, users), out.business_dataset)
 
     features = spark.read.parquet(stored.business_features)
     renewed = business_features(spark.read.parquet(out.business_dataset).join(touched, "business_id", "left_semi"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.plans import erasure
 from ratingscope.plans.statements import statement
+from ratingscope.session import cut_lineage
 from ratingscope.sources.tables import read_table
 from ratingscope.sources.text_index import open_index
 from tests.helpers import assert_same_rows, duck_rows, normalise
@@ -62,3 +63,13 @@ def test_every_table_equals_one_built_without_the_users(spark, data_root, tmp_pa
         assert rows(spark.read.parquet(getattr(again, name))) == expected
         assert rows(spark.read.parquet(getattr(second, name))) == expected
     assert sum(r.reviews + r.tips for r in spark.read.parquet(again.report).collect()) == 0
+
+
+def test_lists_are_cut_without_shuffling_them(spark, data_root):
+    from ratingscope.operators.erasure import erase_entries
+    from ratingscope.plans.datasets import build_business_dataset
+    stored = spark.read.parquet(build_business_dataset(spark, f"{data_root}/odd"))
+    users = cut_lineage(stored.select(F.explode("REVIEW.user_id").alias("user_id")).where("user_id < 'M'").distinct())
+    left = erase_entries(stored, users)
+    assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    assert left.count() == stored.count() and left.where("exists(REVIEW, e -> e.user_id < 'M')").count() == 0

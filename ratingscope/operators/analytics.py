@@ -8,7 +8,7 @@ first check-in record) are computed once per key and joined on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.predicates import checkin_count, is_good, is_rfn, strip_unicode
@@ -191,12 +191,20 @@ def user_business_interactions(business: DataFrame, user: DataFrame, review: Dat
 
 
 def user_category_vector(interactions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per user, the share of their review and tip rows at businesses of each category."""
-    raw = (interactions.select("user_id", "business_id", (F.col("reviews") + F.col("tips")).alias("n"))
-           .join(pairs, "business_id").groupBy("user_id", "category").agg(F.sum("n").alias("raw")))
-    totals = raw.groupBy("user_id").agg(F.sum("raw").alias("_total"))
-    return (raw.join(totals, "user_id")
-            .select("user_id", "category", (F.col("raw") / F.col("_total")).cast("double").alias("weight")))
+    """Per user, the share of their review and tip rows at businesses of each category.
+
+    Businesses bring their categories as one list, which is unpacked after users are
+    dealt out. So the many visitors of a popular business aren't counted in one task.
+    Users go to twice the usual number of tasks: with the same number, Spark would
+    keep the rows as an earlier join dealt them, merged into a few large tasks.
+    """
+    parts = 2 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = pairs.groupBy("business_id").agg(F.collect_list("category").alias("categories"))
+    visits = (interactions.select("user_id", "business_id", (F.col("reviews") + F.col("tips")).alias("n"))
+              .join(lists, "business_id").select("user_id", "n", "categories").repartition(parts, "user_id"))
+    raw = visits.select("user_id", "n", F.explode("categories").alias("category")).groupBy("user_id", "category").agg(F.sum("n").alias("raw"))
+    total = F.sum("raw").over(Window.partitionBy("user_id"))
+    return raw.select("user_id", "category", (F.col("raw") / total).cast("double").alias("weight"))
 
 
 def personalized_trending(vector: DataFrame, pairs: DataFrame, scores: DataFrame, n: int = 2) -> DataFrame:

@@ -36,3 +36,9 @@ def test_user_category_weights_sum_to_one(spark, data_root):
     vec = analytics.run_user_category_vector(spark, f"{data_root}/odd")
     sums = vec.groupBy("user_id").sum("weight").collect()
     assert sums and all(abs(r[1] - 1.0) < 1e-9 for r in sums)
+
+
+def test_categories_are_unpacked_after_users_are_dealt_out(spark, data_root):
+    plan = analytics.run_user_category_vector(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.index("REPARTITION_BY_NUM")
+    assert plan.index("explode(categories") < dealt and plan.index("partial_sum(n") < dealt  # parents are printed first

@@ -312,20 +312,53 @@ def friendships(user: DataFrame) -> DataFrame:
     return pairs.join(known_keys(user, "user_id").withColumnRenamed("user_id", "friend"), "friend", "left_semi")
 
 
+# A friend of more users than this counts as followed by many.
+MANY_FOLLOWERS = 1000
+
+
 def friend_recommendations(business: DataFrame, user: DataFrame, review: DataFrame, tip: DataFrame,
-                           n: int = 5) -> DataFrame:
+                           n: int = 5, many: int = MANY_FOLLOWERS) -> DataFrame:
     """Per user, the n businesses that most friends liked and that the user has no review or tip for.
 
     Likes are reduced to distinct (user, business) pairs first, so repeated
     reviews neither count twice nor make the join larger.
+
+    A friend whom more than `many` users list can like very many businesses, and
+    few of them are recommended to any one user. So the likes of such friends are
+    ranked once for all users who have the same ones (their `circle`). A user takes
+    from this ranking what other friends like too, and the first n of the rest.
     """
     pair = ["user_id", "business_id"]
     liked = (review.where(is_good("stars") & F.col("user_id").isNotNull()).select(*pair).distinct()
-             .join(known_keys(business, "business_id"), "business_id", "left_semi"))
+             .join(known_keys(business, "business_id"), "business_id", "left_semi")
+             .withColumnRenamed("user_id", "friend"))
     visited = review.select(*pair).unionByName(tip.select(*pair)).dropna().distinct()
-    counted = (friendships(user).join(liked.withColumnRenamed("user_id", "friend"), "friend")
+    friends = cut_lineage(friendships(user))
+    followed = cut_lineage(friends.groupBy("friend").count().where(F.col("count") > many).select("friend"))
+    counted = (friends.join(followed, "friend", "left_anti").join(liked, "friend")
                .groupBy(*pair).agg(F.count(F.lit(1)).alias("friends_liking")))
-    ranked = top_n_per_group(counted.join(visited, pair, "left_anti"), ["user_id"],
+
+    circles = cut_lineage(friends.join(followed, "friend").groupBy("user_id")
+                          .agg(F.sort_array(F.collect_list("friend")).alias("circle")))
+    place = F.row_number().over(Window.partitionBy("circle").orderBy(F.col("likes").desc(), "business_id"))
+    ranking = cut_lineage(circles.select("circle").distinct().select("circle", F.explode("circle").alias("friend"))
+                          .join(liked, "friend").groupBy("circle", "business_id").agg(F.count(F.lit(1)).alias("likes"))
+                          .withColumn("place", place))
+
+    # What other friends like or the user has visited, with its place in the ranking of the user's circle.
+    known = (counted.withColumn("visited", F.lit(False))
+             .unionByName(visited.select(*pair, F.lit(0).cast("long").alias("friends_liking"), F.lit(True).alias("visited")))
+             .groupBy(*pair).agg(F.sum("friends_liking").alias("friends_liking"), F.bool_or("visited").alias("visited")))
+    known = cut_lineage(known.join(circles, "user_id", "left").join(ranking, ["circle", "business_id"], "left")
+                        .where("not visited or place is not null").drop("circle"))
+    others = known.where(~F.col("visited")).select(*pair, (F.col("friends_liking") + F.coalesce("likes", F.lit(0))).alias("friends_liking"))
+
+    taken = known.where("place is not null").groupBy("user_id").agg(F.collect_list("place").alias("taken"))
+    free = F.expr(f"slice(array_except(sequence(1, {n} + size(taken)), taken), 1, {n})")
+    rest = (circles.join(taken, "user_id", "left").withColumn("taken", F.coalesce("taken", F.array().cast("array<int>")))
+            .select("user_id", "circle", F.explode(free).alias("place")).join(ranking, ["circle", "place"])
+            .select(*pair, F.col("likes").alias("friends_liking")))
+    ranked = top_n_per_group(others.unionByName(rest), ["user_id"],
                              [F.col("friends_liking").desc(), F.col("business_id").asc()], n)
     return ranked.select("user_id", "rank", "business_id", "friends_liking")
 

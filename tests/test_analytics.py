@@ -38,6 +38,15 @@ def test_user_category_weights_sum_to_one(spark, data_root):
     assert sums and all(abs(r[1] - 1.0) < 1e-9 for r in sums)
 
 
+@pytest.mark.parametrize("many", [1, 3, 1000])
+def test_friends_whom_many_follow_give_the_same_recommendations(spark, data_root, many):
+    from ratingscope.operators.analytics import friend_recommendations
+    from ratingscope.sources.tables import read_feeds
+    data_dir = f"{data_root}/sf0.01"
+    feeds = read_feeds(spark, data_dir, "business", "reviewer", "review", "tip")
+    assert_same_rows(friend_recommendations(*feeds.values(), many=many), duck_rows(data_dir, statement("friend_recommendations")))
+
+
 def test_categories_are_unpacked_after_users_are_dealt_out(spark, data_root):
     plan = analytics.run_user_category_vector(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     dealt = plan.index("REPARTITION_BY_NUM")

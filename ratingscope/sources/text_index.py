@@ -7,8 +7,8 @@
     stats/batch=<name>/                 one row (n, tokens)
 
 A bucket is a hash of the term, or of the variant, so a lookup reads only the folders
-of its terms. Very common terms fill several files of their bucket. Documents that
-arrive later are a new batch, and readers add up the batches' counts.
+of its terms. Buckets of many postings fill several files, each sorted by itself. Documents
+that arrive later are a new batch, and readers add up the batches' counts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from ratingscope.operators import search as S
 from ratingscope.sources.storage import CODEC, exists
 
 BUCKETS = 64
+# Words of text whose postings one task sorts, so more text takes more tasks and not more memory in each.
+SORTED_WORDS = 1 << 21
 # Bytes of stored postings that one task copies at once; they take some twenty times as many while they are sorted.
 COPIED_BYTES = 16 << 20
 SCHEMAS = {"postings": "term string, id long, tf long, dl long, batch string, bucket int",
@@ -52,6 +54,17 @@ def in_buckets_of(table: DataFrame, words: DataFrame, word: str) -> DataFrame:
     return table.where(F.col("bucket").isin(found))
 
 
+def _dealt_out(postings: DataFrame, words: int) -> DataFrame:
+    """`postings` of texts with `words` words in all, with their bucket, in tasks of about `SORTED_WORDS`.
+
+    Up to a task for each bucket, buckets stay whole. Beyond that, each is split evenly by document.
+    """
+    tasks = -(-words // SORTED_WORDS) or 1
+    splits = -(-tasks // BUCKETS)
+    part = F.col("bucket") * splits + F.pmod(F.xxhash64("id"), F.lit(splits))
+    return postings.withColumn("bucket", bucket_of("term")).repartitionById(min(tasks, BUCKETS) * splits, part.cast("int"))
+
+
 def _store(df: DataFrame, path: str, bucket_by: str | None = None) -> DataFrame:
     """Write `df`, unless an interrupted run has already done so, and read it back."""
     if not exists(df.sparkSession, f"{path}/_SUCCESS"):
@@ -67,8 +80,10 @@ def _store(df: DataFrame, path: str, bucket_by: str | None = None) -> DataFrame:
 
 def _write_batch(postings: DataFrame, lengths: DataFrame, path: str, batch: str) -> int:
     """Store a batch's postings and lengths and all that follows from them; returns its number of documents."""
-    stored = _store(postings, f"{path}/postings/batch={batch}", "term")
     lengths = _store(lengths, f"{path}/lengths/batch={batch}")
+    if "bucket" not in postings.columns:
+        postings = _dealt_out(postings, lengths.agg(F.sum("dl")).first()[0] or 0)
+    stored = _store(postings, f"{path}/postings/batch={batch}", "term")
     words = _store(S.vocabulary(stored), f"{path}/vocabulary/batch={batch}")
     _store(S.deletion_variants(words), f"{path}/variants/batch={batch}", "variant")
     counts = lengths.agg(F.count("*").alias("n"), F.coalesce(F.sum("dl"), F.lit(0)).alias("tokens"))

@@ -152,3 +152,16 @@ def test_terms_are_counted_without_a_shuffle(spark):
     found = S.postings(docs)
     assert sorted(map(tuple, found.collect())) == [("a", 1, 1, 5), ("a", 2, 1, 1), ("b", 1, 3, 5), ("c", 1, 1, 5)]
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_text_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    from ratingscope.sources import text_index
+    monkeypatch.setattr(text_index, "BUCKETS", 2)
+    monkeypatch.setattr(text_index, "SORTED_WORDS", 100)
+    docs = spark.range(2000).select("id", F.lit("curry").alias("review_text"))
+    path = build_index(docs.where("id < 1000"), str(tmp_path / "index"))
+    assert append_to_index(docs, path, "later") == 1000
+    found = open_index(spark, path).postings
+    assert found.select("id").distinct().count() == found.count() == 2000
+    files = [r[1] for r in found.groupBy(F.input_file_name()).count().collect()]
+    assert len(files) == 10 and max(files) < 300  # five tasks for each batch, about 200 postings in each

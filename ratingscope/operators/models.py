@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ratingscope.functions.predicates import is_rfn
 from ratingscope.functions.text import tokens
 from ratingscope.operators.canonical import business_profile, review_dedup
+from ratingscope.operators.factors import best_items
 from ratingscope.operators.ids import assign_dense_ids
 from ratingscope.session import cut_lineage
 
@@ -91,21 +92,20 @@ def als_recommendations(business: DataFrame, user: DataFrame, review: DataFrame,
     """Top-k businesses per user by matrix factorisation of current review ratings.
 
     Users and businesses get dense integer ids from a distributed numbering
-    (no driver-side label map). ALS's own blocked top-k produces the lists.
+    (no driver-side label map). Only pairs that may be among a user's best are scored.
     """
     known_u = user.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     known_b = business.where(F.col("business_id").isNotNull()).select("business_id").distinct()
-    rated = (review_dedup(review).where(F.col("stars").isNotNull() & ~F.isnan("stars"))
-             .select("user_id", "business_id", F.col("stars").cast("float").alias("rating"))
-             .join(known_u, "user_id", "left_semi").join(known_b, "business_id", "left_semi"))
+    rated = cut_lineage(review_dedup(review).where(F.col("stars").isNotNull() & ~F.isnan("stars"))
+                        .select("user_id", "business_id", F.col("stars").cast("float").alias("rating"))
+                        .join(known_u, "user_id", "left_semi").join(known_b, "business_id", "left_semi"))
     uids = assign_dense_ids(rated.select("user_id").distinct(), [F.col("user_id")], "u")
     bids = assign_dense_ids(rated.select("business_id").distinct(), [F.col("business_id")], "b")
     ratings = rated.join(uids, "user_id").join(bids, "business_id").select(
         F.col("u").cast("int").alias("u"), F.col("b").cast("int").alias("b"), "rating")
     model = ALS(userCol="u", itemCol="b", ratingCol="rating", rank=rank, regParam=reg, maxIter=iterations,
                 coldStartStrategy="drop", seed=seed, nonnegative=True).fit(ratings)
-    recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "rec"))
-    return (recs.join(uids.select(F.col("u").cast("int").alias("u"), "user_id"), "u")
-            .join(bids.select(F.col("b").cast("int").alias("b"), "business_id"), F.col("rec.b") == F.col("b"))
-            .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"), "business_id",
-                    F.col("rec.rating").cast("double").alias("predicted_rating")))
+    return (best_items(model.userFactors, model.itemFactors, k)
+            .join(uids.select(F.col("u").alias("user"), "user_id"), "user")
+            .join(bids.select(F.col("b").alias("item"), "business_id"), "item")
+            .select("user_id", "rank", "business_id", F.col("score").cast("double").alias("predicted_rating")))

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from ratingscope.operators import factors
 from ratingscope.operators import models as M
 from ratingscope.sources.tables import read_table
 
@@ -37,3 +38,20 @@ def test_als_recommends_known_pairs(spark, data_root):
     assert per_user and all(r.n == 5 and r["min(rank)"] == 1 and r["max(rank)"] == 5 for r in per_user)
     known = {r.business_id for r in read_table(spark, d, "business").select("business_id").collect()}
     assert {r.business_id for r in recs.select("business_id").distinct().collect()} <= known
+
+
+def test_best_items_are_found_without_scoring_every_pair(spark, monkeypatch):
+    import numpy as np
+    for name, size in {"FIRST_ITEMS": 20, "USER_BLOCK": 16, "ITEM_BLOCK": 16}.items():
+        monkeypatch.setattr(factors, name, size)
+    dice = np.random.default_rng(5)  # made-up vectors of small whole numbers, so many scores are equal; the first is zero
+    users = dice.integers(-1, 4, (100, 3)) * (np.arange(100) > 0)[:, None]
+    items = dice.integers(0, 4, (400, 3)) * np.where(np.arange(400) % 10 == 0, 5, 1)[:, None]
+    u, b = (spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(m)], "id int, features array<float>")
+            for m in (users, items))
+    want = {(i, rank, item, float(s[item])) for i, s in enumerate(users @ items.T)
+            for rank, item in enumerate(np.lexsort((np.arange(400), -s))[:5].tolist(), 1)}
+    assert {(r.user, r["rank"], r.item, r.score) for r in factors.best_items(u, b, 5).collect()} == want
+    assert {(r.user, r.item) for r in factors.best_items(u, b.where("id < 3"), 5).collect()} == {(i, j) for i in range(100) for j in range(3)}
+    met = factors.blocks_to_score(u.where("id > 0"), b, 5).where("needed > 0").count()
+    assert met < 7 * 25 / 2  # of all pairs of blocks

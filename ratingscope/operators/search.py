@@ -49,6 +49,9 @@ LONGEST_VARIED = 30
 # Hits returned when a request does not name its own count.
 DEFAULT_K = 10
 SCORE_PLACES = 6
+# Bytes of documents that one task sorts to number them, and what a document takes besides its text.
+SORTED_BYTES = 64 << 20
+ROW_BYTES = 200
 
 DOCUMENT_ORDER = ["business_id", "review_id", "timestamp", "star_rating", "review_text"]
 
@@ -58,14 +61,17 @@ def review_documents(business: DataFrame, review: DataFrame) -> DataFrame:
 
     Ids follow ascending (business_id, review_id, timestamp, star_rating, text),
     NULLs first. The parsed `timestamp` is kept for incremental indexing, and
-    `user_id` to find a user's documents.
+    `user_id` to find a user's documents. More text is sorted by more tasks, not with
+    more memory in each.
     """
+    size = review.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    tasks = max(int(review.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SORTED_BYTES))
     names = business_profile(business).select("business_id", "business_name")
     rows = (review.where(F.col("business_id").isNotNull())
             .select("business_id", "review_id", "user_id", parse_time("date").alias("timestamp"),
                     F.col("stars").alias("star_rating"), F.col("text").alias("review_text"))
             .join(names, "business_id"))
-    numbered = assign_dense_ids(rows, [F.col(c).asc_nulls_first() for c in DOCUMENT_ORDER])
+    numbered = assign_dense_ids(rows, [F.col(c).asc_nulls_first() for c in DOCUMENT_ORDER], partitions=tasks)
     return numbered.select("id", "business_name", "business_id", "review_id", "review_text", "timestamp", "user_id")
 
 

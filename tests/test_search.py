@@ -165,3 +165,15 @@ def test_more_text_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
     assert found.select("id").distinct().count() == found.count() == 2000
     files = [r[1] for r in found.groupBy(F.input_file_name()).count().collect()]
     assert len(files) == 10 and max(files) < 300  # five tasks for each batch, about 200 postings in each
+
+
+def test_more_documents_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(S, "SORTED_BYTES", 10_000)
+    business = spark.createDataFrame([("b", "Curry House")], "business_id string, name string").selectExpr(
+        "*", *[f"cast(null as string) {c}" for c in ["city", "state", "categories"]], "cast(null as double) stars")
+    review = spark.range(1000).selectExpr("cast(id as string) review_id", "'u' user_id", "'b' business_id", "5.0D stars",
+                                          "repeat('curry ', 50) text", "'2020-01-01 00:00:00' date")
+    found = S.review_documents(business, review).select("id", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r.id for r in found) == list(range(1000))
+    sizes = [sum(r.part == p for r in found) for p in {r.part for r in found}]
+    assert len(sizes) > 30 and max(sizes) < 100
